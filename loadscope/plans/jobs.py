@@ -393,48 +393,67 @@ def build_playlists(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------- streaming
+#
+# Streaming jobs read a landing folder into which collectors drop telemetry
+# files (Parquet, the telemetry table's schema).  ``max_files`` bounds each
+# micro-batch; ``duration_s`` stops a continuous run, otherwise the job
+# processes what is available and stops.
 
 
-def _telemetry_source(base_dir: str) -> str:
-    return f"{base_dir.rstrip('/')}/telemetry.parquet"
+def _stream(spark: SparkSession, source_dir: str, max_files: int | None) -> DataFrame:
+    schema = spark.read.parquet(source_dir).schema
+    return live.read_stream(spark, source_dir, schema, max_files)
 
 
-def _stream(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
-    schema = read_table(spark, base_dir, "telemetry").schema
-    return live.read_stream(spark, _telemetry_source(base_dir), schema, max_files)
+def telemetry_stream_ingest(spark: SparkSession, source_dir: str, max_files: int | None = None,
+                            duration_s: float | None = None, root: str | None = None) -> DataFrame:
+    """Ingest telemetry files as they land into a checkpointed table holding each sample once.
 
-
-def telemetry_stream_ingest(spark: SparkSession, base_dir: str, duration_s: float | None = None) -> DataFrame:
-    """Ingest the telemetry files as a stream into a checkpointed table, each sample exactly once."""
-    root = work_dir(spark, "telemetry_stream_ingest")
-    q = live.start_ingest(_stream(spark, base_dir), f"{root}/table", f"{root}/checkpoint")
+    Passing the same ``root`` again resumes from its checkpoint: files already
+    processed are skipped and no sample is lost or stored twice.
+    """
+    root = root or work_dir(spark, "telemetry_stream_ingest")
+    q = live.start_ingest(_stream(spark, source_dir, max_files), f"{root}/table", f"{root}/checkpoint",
+                          None if duration_s is None else 1.0)
     live.run_until_done(q, duration_s)
     return live.read_ingested(spark, f"{root}/table").select(*tel.INGEST_COLUMNS)
 
 
-def live_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    root = work_dir(spark, "live_status")
-    q = live.start_append(live.live_status(_stream(spark, base_dir)), f"{root}/out", f"{root}/checkpoint")
+def live_status(spark: SparkSession, source_dir: str, max_files: int | None = None,
+                root: str | None = None) -> DataFrame:
+    """Append the monitor's status line for every incoming sample; returns the appended rows."""
+    root = root or work_dir(spark, "live_status")
+    q = live.start_append(live.live_status(_stream(spark, source_dir, max_files)), f"{root}/out",
+                          f"{root}/checkpoint")
     live.run_until_done(q)
     return spark.read.parquet(f"{root}/out")
 
 
-def running_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    root = work_dir(spark, "running_summary")
-    q = live.start_complete(live.running_summary(_stream(spark, base_dir)), f"{root}/out", f"{root}/checkpoint")
+def running_summary(spark: SparkSession, source_dir: str, max_files: int | None = None,
+                    root: str | None = None) -> DataFrame:
+    """Keep the whole-run summary up to date over the sample stream; returns the latest result."""
+    root = root or work_dir(spark, "running_summary")
+    q = live.start_complete(live.running_summary(_stream(spark, source_dir, max_files)), f"{root}/out",
+                            f"{root}/checkpoint")
     live.run_until_done(q)
     return spark.read.parquet(f"{root}/out")
 
 
-def progress_windows(spark: SparkSession, base_dir: str) -> DataFrame:
-    root = work_dir(spark, "progress_windows")
-    q = live.start_complete(live.progress_windows(_stream(spark, base_dir)), f"{root}/out", f"{root}/checkpoint")
+def progress_windows(spark: SparkSession, source_dir: str, max_files: int | None = None,
+                     root: str | None = None) -> DataFrame:
+    """Ten-second progress windows per run over the sample stream; returns the latest result."""
+    root = root or work_dir(spark, "progress_windows")
+    q = live.start_complete(live.progress_windows(_stream(spark, source_dir, max_files)), f"{root}/out",
+                            f"{root}/checkpoint")
     live.run_until_done(q)
     return spark.read.parquet(f"{root}/out")
 
 
-def threshold_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    root = work_dir(spark, "threshold_alerts")
-    q = live.start_append(live.alert_stream(_stream(spark, base_dir)), f"{root}/out", f"{root}/checkpoint")
+def threshold_alerts_stream(spark: SparkSession, source_dir: str, max_files: int | None = None,
+                            root: str | None = None) -> DataFrame:
+    """Alerts over the sample stream, appended as samples arrive; returns the appended rows."""
+    root = root or work_dir(spark, "threshold_alerts")
+    q = live.start_append(live.alert_stream(_stream(spark, source_dir, max_files)), f"{root}/out",
+                          f"{root}/checkpoint")
     live.run_until_done(q)
     return spark.read.parquet(f"{root}/out")
