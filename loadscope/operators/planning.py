@@ -238,8 +238,7 @@ def preflight_check(runs: DataFrame, hosts: DataFrame, input_videos: DataFrame)
     )
     return out.withColumn(
         "ready",
-        (F.col("violation_count") == 0) & F.coalesce(F.col("capacity_pass"), F.lit(False))
-        & (F.col("missing_inputs") == 0),
+        (F.col("violation_count") == 0) & F.col("capacity_pass") & (F.col("missing_inputs") == 0),
     )
 
 
