@@ -4,7 +4,8 @@ The tree arrives as a listing (``output_files``: run, relative path, directory
 flag, size, mtime) in which prepared-but-unused stream directories appear as
 directory rows without files.  Absence is the signal for a failed stream,
 so every audit starts from the directory rows or from a run x encoder spine
-and left-joins the file facts onto it.
+and left-joins the file facts onto it.  A listing holds each (run_id, path)
+once, so no audit spends a shuffle on deduplication.
 """
 
 from __future__ import annotations
@@ -21,14 +22,9 @@ UNDER_STREAM_DIR_RE = r"^(output/nvenc[12]/stream[^/]*)/"
 PLAYLIST = "playlist.m3u8"
 
 
-def distinct_files(output_files: DataFrame) -> DataFrame:
-    """One row per (run_id, path): rows equal on that key are copies."""
-    return output_files.dropDuplicates(["run_id", "path"])
-
-
 def stream_status(output_files: DataFrame) -> DataFrame:
     """Per stream directory of encoders 1 and 2: non-empty playlist present, and bytes below it."""
-    files = distinct_files(output_files)
+    files = output_files
     dirs = files.where(F.col("is_dir") & F.col("path").rlike(STREAM_DIR_RE)).select(
         "run_id",
         F.regexp_extract("path", STREAM_DIR_RE, 1).cast("bigint").alias("encoder_id"),
@@ -89,7 +85,7 @@ def encoder_success(status: DataFrame, runs: DataFrame) -> DataFrame:
 
 def output_inventory(output_files: DataFrame) -> DataFrame:
     """Per run: playlists and segments on disk below output/, total MiB, segments per playlist."""
-    files = distinct_files(output_files)
+    files = output_files
     under = ~F.col("is_dir") & F.col("path").startswith("output/")
     per = files.groupBy("run_id").agg(
         F.count_if(under & F.col("path").endswith(".m3u8")).alias("playlists"),
@@ -113,7 +109,7 @@ STORAGE_CATEGORIES = ("output", "log", "input")
 
 def storage_usage(output_files: DataFrame) -> DataFrame:
     """Housekeeping summary per run and category: files, whole MiB and stream directories."""
-    files = distinct_files(output_files)
+    files = output_files
     f = ~F.col("is_dir")
     p = F.col("path")
     per = files.groupBy("run_id").agg(
@@ -168,7 +164,7 @@ def retention_plan(output_files: DataFrame, keep_outputs: bool = False, keep_log
         .otherwise(F.lit("keep"))
     )
     return (
-        distinct_files(output_files)
+        output_files
         .where(~F.col("is_dir"))
         .select("run_id", "path", "size_bytes", category.alias("category"))
         .withColumn("action", action)
@@ -213,7 +209,7 @@ def sample_inputs(output_files: DataFrame, k: int = 4) -> DataFrame:
     ``row_number() <= k`` is planned as a group limit that runs before the
     shuffle, so each task forwards at most ``k`` rows per run.
     """
-    files = distinct_files(output_files).where(~F.col("is_dir") & F.col("path").rlike(INPUT_DIR_FILE_RE))
+    files = output_files.where(~F.col("is_dir") & F.col("path").rlike(INPUT_DIR_FILE_RE))
     w = Window.partitionBy("run_id").orderBy("path")
     return (
         files.select("run_id", "path", "size_bytes")
@@ -225,7 +221,7 @@ def sample_inputs(output_files: DataFrame, k: int = 4) -> DataFrame:
 
 def output_bytes(output_files: DataFrame) -> DataFrame:
     """Per run with any listing row: bytes of non-directory files under output/ (0 if none)."""
-    files = distinct_files(output_files)
+    files = output_files
     return files.groupBy("run_id").agg(
         F.coalesce(F.sum(F.when(~F.col("is_dir") & F.col("path").startswith("output/"), F.col("size_bytes"))),
                    F.lit(0)).cast("bigint").alias("output_bytes")

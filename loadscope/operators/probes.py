@@ -23,15 +23,19 @@ def _fields(payload: Column) -> Column:
     return F.transform(F.split(payload, ","), strip_ws)
 
 
-def gpu_reading(payload: Column) -> Column:
-    """Struct of typed GPU readings from one ``gpu`` payload, with a ``valid`` flag.
+def with_fields(probes: DataFrame, name: str = "_f") -> DataFrame:
+    """Add the payload's trimmed comma-separated fields once, so readings reference one array."""
+    return probes.withColumn(name, _fields(F.col("payload")))
+
+
+def gpu_reading(payload: Column, f: Column) -> Column:
+    """Struct of typed GPU readings from one ``gpu`` payload and its fields, with a ``valid`` flag.
 
     Invalid when the payload is NULL, has fewer than 11 fields, total/used/
     free are not integers, total is 0, or one of the last six fields is
     neither a number nor ``[N/A]``; then every reading is NULL.  ``[N/A]``
     in the last six reads as 0.
     """
-    f = _fields(payload)
 
     def g(i):
         return F.get(f, i)
@@ -75,15 +79,13 @@ GPU_COLUMNS = ["valid", "gpu_name", "vram_total_mb", "vram_used_mb", "vram_free_
 
 def parse_gpu_probe(gpu_probes: DataFrame) -> DataFrame:
     """One typed GPU reading per ``gpu`` probe row; untrustworthy readings are voided, not dropped."""
-    r = gpu_reading(F.col("payload"))
-    return gpu_probes.where(F.col("kind") == "gpu").select(
-        "run_id", "sample_seq", "ts", *[r[c].alias(c) for c in GPU_COLUMNS]
-    )
+    gpu = with_fields(gpu_probes.where(F.col("kind") == "gpu"))
+    parsed = gpu.select("run_id", "sample_seq", "ts", gpu_reading(F.col("payload"), F.col("_f")).alias("_r"))
+    return parsed.select("run_id", "sample_seq", "ts", *[F.col(f"_r.{c}").alias(c) for c in GPU_COLUMNS])
 
 
-def encoder_reading(payload: Column) -> Column:
-    """Struct (sessions, fps, latency, ok); all three 0 when the payload does not parse."""
-    f = _fields(payload)
+def encoder_reading(payload: Column, f: Column) -> Column:
+    """Struct (sessions, fps, latency, ok) from a payload and its fields; zeros when it does not parse."""
     ok = payload.isNotNull() & (F.size(f) >= 3)
     ok = ok & F.coalesce(is_int_text(F.get(f, 0)) & is_num_text(F.get(f, 1)) & is_num_text(F.get(f, 2)),
                          F.lit(False))
@@ -101,10 +103,9 @@ ENCODER_COLUMNS = ["encoder_sessions", "encoder_avg_fps", "encoder_avg_latency_m
 
 def parse_encoder_probe(gpu_probes: DataFrame) -> DataFrame:
     """Session count, average fps and latency per ``encoder`` probe row; zeros when it does not parse."""
-    r = encoder_reading(F.col("payload"))
-    return gpu_probes.where(F.col("kind") == "encoder").select(
-        "run_id", "sample_seq", "ts", *[r[c].alias(c) for c in ENCODER_COLUMNS]
-    )
+    enc = with_fields(gpu_probes.where(F.col("kind") == "encoder"))
+    parsed = enc.select("run_id", "sample_seq", "ts", encoder_reading(F.col("payload"), F.col("_f")).alias("_r"))
+    return parsed.select("run_id", "sample_seq", "ts", *[F.col(f"_r.{c}").alias(c) for c in ENCODER_COLUMNS])
 
 
 def apps_lines(payload: Column) -> Column:
@@ -146,20 +147,27 @@ INPUT_FLAG = " -i "
 CMDLINE_CHARS = 200
 
 
+def _is_encoder(cmd: Column) -> Column:
+    """A hardware encoder process: named exactly ffmpeg with the hardware encoder in its command."""
+    return F.coalesce((F.col("name") == ENCODER_NAME) & F.col("cmdline").isNotNull() & cmd.contains(HW_ENCODER_TEXT),
+                      F.lit(False))
+
+
+def _count_text(c: Column, text: str) -> Column:
+    """Non-overlapping occurrences of ``text`` in ``c``."""
+    return ((F.length(c) - F.length(F.replace(c, F.lit(text), F.lit("")))) / F.lit(len(text))).cast("bigint")
+
+
 def encoder_processes(process_samples: DataFrame) -> DataFrame:
     """Hardware encoder processes per tick with stream count, memory, runtime and a shortened command."""
-    cmd = F.array_join(F.col("cmdline"), " ")
-    kept = process_samples.where(
-        (F.col("name") == ENCODER_NAME) & F.col("cmdline").isNotNull() & cmd.contains(HW_ENCODER_TEXT)
-    ).withColumn("_cmd", cmd)
+    kept = process_samples.withColumn("_cmd", F.array_join(F.col("cmdline"), " ")).where(_is_encoder(F.col("_cmd")))
     c = F.col("_cmd")
-    streams = (F.length(c) - F.length(F.replace(c, F.lit(INPUT_FLAG), F.lit("")))) / F.lit(len(INPUT_FLAG))
     return kept.select(
         "run_id",
         "sample_seq",
         "ts",
         "pid",
-        streams.cast("bigint").alias("input_streams"),
+        _count_text(c, INPUT_FLAG).alias("input_streams"),
         "cpu_pct",
         (F.col("rss_bytes") / F.lit(1048576.0)).alias("memory_mb"),
         ((F.unix_micros("ts") - F.unix_micros("created_at")) / F.lit(1_000_000.0)).alias("runtime_s"),
@@ -170,47 +178,53 @@ def encoder_processes(process_samples: DataFrame) -> DataFrame:
 
 
 def encoder_load(process_samples: DataFrame) -> DataFrame:
-    """Per tick: streams of the lowest-PID encoder (slot 1), the next (slot 2), the total and the count."""
-    ticks = process_samples.select(*TICK).distinct()
-    procs = encoder_processes(process_samples)
-    w = Window.partitionBy(*TICK).orderBy("pid")
-    ranked = procs.select(*TICK, "input_streams", F.row_number().over(w).alias("_slot"))
+    """Per tick: streams of the lowest-PID encoder (slot 1), the next (slot 2), the total and the count.
+
+    Encoder processes sort first within their tick, so their row number is
+    the slot; the window and the aggregate share one hash partitioning on
+    (run_id, sample_seq), and a tick is only as large as its host's process
+    table.  Ticks without encoder processes give zeros.
+    """
+    cmd = F.array_join(F.col("cmdline"), " ")
+    rows = process_samples.select(*TICK, "pid", _is_encoder(cmd).alias("_enc"),
+                                  _count_text(cmd, INPUT_FLAG).alias("input_streams"))
+    w = Window.partitionBy(*TICK).orderBy(F.col("_enc").desc(), "pid")
+    ranked = rows.withColumn("_slot", F.when(F.col("_enc"), F.row_number().over(w)))
     per = ranked.groupBy(*TICK).agg(
         F.sum(F.when(F.col("_slot") == 1, F.col("input_streams"))).alias("enc1_load"),
         F.sum(F.when(F.col("_slot") == 2, F.col("input_streams"))).alias("enc2_load"),
-        F.sum("input_streams").alias("total_streams"),
-        F.count(F.lit(1)).alias("process_count"),
-    )
-    return ticks.join(per, TICK, "left").select(
-        *TICK, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                 for c in ("enc1_load", "enc2_load", "total_streams", "process_count")]
+        F.sum(F.when(F.col("_enc"), F.col("input_streams"))).alias("total_streams"),
+        F.count_if(F.col("_enc")).alias("process_count"),
     )
-
-
-def _pick_first(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Per tick, the row with the earliest ts, then the smallest payload (deterministic choice)."""
-    return df.groupBy(*TICK).agg(
-        F.min(F.struct("ts", "payload", *[F.col(c) for c in cols])).alias("_m")
-    ).select(*TICK, *[F.col(f"_m.{c}").alias(c) for c in cols])
+    return per.select(*TICK, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                               for c in ("enc1_load", "enc2_load", "total_streams", "process_count")])
 
 
 def probe_assembly(gpu_probes: DataFrame, process_samples: DataFrame) -> DataFrame:
-    """One monitor sample per (run_id, sample_seq) of the probes; failed probes keep the tick."""
-    ticks = gpu_probes.groupBy(*TICK).agg(F.min("ts").alias("ts"))
-    gpu = gpu_probes.where(F.col("kind") == "gpu").select(*TICK, "ts", "payload",
-                                                          gpu_reading(F.col("payload")).alias("_g"))
-    gpu = _pick_first(gpu.where(F.col("_g.valid")), ["_g"])
-    enc = gpu_probes.where(F.col("kind") == "encoder").select(
-        *TICK, "ts", F.coalesce("payload", F.lit("")).alias("payload"),
-        encoder_reading(F.col("payload")).alias("_e"))
-    enc = _pick_first(enc, ["_e"])
-    apps = (
-        gpu_probes.where((F.col("kind") == "apps") & F.col("payload").isNotNull())
-        .select(*TICK, F.size(apps_lines(F.col("payload")).rows).alias("_n"))
-        .groupBy(*TICK).agg(F.sum("_n").alias("compute_app_count"))
+    """One monitor sample per (run_id, sample_seq) of the probes; failed probes keep the tick.
+
+    All three probe kinds are parsed in one scan and reduced in one grouped
+    aggregate: the earliest valid GPU reading (then the smallest payload),
+    the earliest encoder reading, and the number of compute-app rows.  The
+    process side is reduced per tick the same way and left-joined on the
+    tick key, so both sides arrive hash-partitioned on it.
+    """
+    kind = F.col("kind")
+    parsed = with_fields(gpu_probes).select(
+        *TICK, "ts", "kind", "payload",
+        gpu_reading(F.col("payload"), F.col("_f")).alias("_g"),
+        encoder_reading(F.col("payload"), F.col("_f")).alias("_e"),
+        F.when((kind == "apps") & F.col("payload").isNotNull(), F.size(apps_lines(F.col("payload")).rows))
+        .alias("_n"),
     )
-    load = encoder_load(process_samples)
-    out = ticks.join(gpu, TICK, "left").join(enc, TICK, "left").join(apps, TICK, "left").join(load, TICK, "left")
+    per_tick = parsed.groupBy(*TICK).agg(
+        F.min("ts").alias("ts"),
+        F.min(F.when((kind == "gpu") & F.col("_g.valid"), F.struct("ts", "payload", "_g"))).alias("_gp"),
+        F.min(F.when(kind == "encoder", F.struct("ts", F.coalesce("payload", F.lit("")).alias("p"), "_e")))
+        .alias("_ep"),
+        F.sum("_n").alias("compute_app_count"),
+    )
+    out = per_tick.join(encoder_load(process_samples), TICK, "left")
 
     def zero(c, t="bigint"):
         return F.coalesce(F.col(c), F.lit(0).cast(t)).cast(t).alias(c.split(".")[-1])
@@ -218,16 +232,11 @@ def probe_assembly(gpu_probes: DataFrame, process_samples: DataFrame) -> DataFra
     return out.select(
         *TICK,
         "ts",
-        F.col("_g.gpu_name").alias("gpu_name"),
-        F.col("_g.vram_total_mb").alias("vram_total_mb"),
-        F.col("_g.vram_used_mb").alias("vram_used_mb"),
-        F.col("_g.gpu_util_pct").alias("gpu_util_pct"),
-        F.col("_g.vram_pct").alias("vram_pct"),
-        F.col("_g.temp_c").alias("temp_c"),
-        F.col("_g.power_w").alias("power_w"),
-        zero("_e.encoder_sessions"),
-        zero("_e.encoder_avg_fps", "double"),
-        zero("_e.encoder_avg_latency_ms", "double"),
+        *[F.col(f"_gp._g.{c}").alias(c) for c in ("gpu_name", "vram_total_mb", "vram_used_mb", "gpu_util_pct",
+                                                   "vram_pct", "temp_c", "power_w")],
+        zero("_ep._e.encoder_sessions"),
+        zero("_ep._e.encoder_avg_fps", "double"),
+        zero("_ep._e.encoder_avg_latency_ms", "double"),
         zero("compute_app_count"),
         zero("process_count"),
         zero("enc1_load"),
@@ -239,16 +248,21 @@ def probe_assembly(gpu_probes: DataFrame, process_samples: DataFrame) -> DataFra
 def probe_quality_report(gpu_probes: DataFrame) -> DataFrame:
     """Per run: how many raw probes were valid, voided, zeroed or empty."""
     kind = F.col("kind")
-    g = gpu_reading(F.col("payload"))
-    e = encoder_reading(F.col("payload"))
+    g = gpu_reading(F.col("payload"), F.col("_f"))
+    e = encoder_reading(F.col("payload"), F.col("_f"))
     a = apps_lines(F.col("payload"))
-    return gpu_probes.groupBy("run_id").agg(
+    flags = with_fields(gpu_probes).select(
+        "run_id", "kind", "payload",
+        F.when(kind == "gpu", g.valid).alias("_gv"), F.when(kind == "gpu", g.util_was_na).alias("_gna"),
+        F.when(kind == "encoder", ~e.ok).alias("_ez"),
+        F.when(kind == "apps", (a.kept > 0) & (F.size(a.rows) == 0)).alias("_av"),
+    )
+    return flags.groupBy("run_id").agg(
         F.count_if(kind == "gpu").cast("bigint").alias("gpu_total"),
-        F.count_if((kind == "gpu") & g.valid).cast("bigint").alias("gpu_valid"),
-        F.count_if((kind == "gpu") & g.util_was_na).cast("bigint").alias("gpu_na_util"),
-        F.count_if((kind == "encoder") & ~e.ok).cast("bigint").alias("encoder_zeroed"),
-        F.count_if((kind == "apps") & F.col("payload").isNotNull() & (a.kept > 0) & (F.size(a.rows) == 0))
-        .cast("bigint").alias("apps_voided"),
+        F.count_if(F.col("_gv")).cast("bigint").alias("gpu_valid"),
+        F.count_if(F.col("_gna")).cast("bigint").alias("gpu_na_util"),
+        F.count_if(F.col("_ez")).cast("bigint").alias("encoder_zeroed"),
+        F.count_if(F.col("payload").isNotNull() & F.col("_av")).cast("bigint").alias("apps_voided"),
         F.count_if(F.col("payload").isNull()).cast("bigint").alias("null_payloads"),
     )
 
