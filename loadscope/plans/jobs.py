@@ -124,7 +124,8 @@ def import_monitor_exports(spark: SparkSession, csv_paths: list[str], json_paths
     if table is None:
         return clean
     clean.write.mode("overwrite").partitionBy("run_id").parquet(table)
-    return spark.read.parquet(table).select(*tel.IMPORT_COLUMNS)
+    stored = spark.read.parquet(table).withColumn("run_id", F.col("run_id").cast("bigint"))
+    return stored.select(*tel.IMPORT_COLUMNS)
 
 
 def telemetry_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
