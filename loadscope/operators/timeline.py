@@ -33,8 +33,11 @@ def fill_timestamps(frames: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     frame j defines a base pts(j) - C(j), and a missing frame i takes
     base + C(i) from the last known frame at or before it (else the first).
     """
-    d = frames.dropDuplicates([*STREAM, "frame_idx"]).withColumn(
-        "_blk", F.floor(F.col("frame_idx") / F.lit(block)).cast("bigint"))
+    # One exchange on (stream, block) serves both the deduplication (a frame's
+    # block follows from its index) and the windows inside each block.
+    d = (frames.withColumn("_blk", F.floor(F.col("frame_idx") / F.lit(block)).cast("bigint"))
+         .repartition(*STREAM, "_blk")
+         .dropDuplicates([*STREAM, "_blk", "frame_idx"]))
     w_in = Window.partitionBy(*STREAM, "_blk").orderBy("frame_idx")
     d = (
         d.withColumn("_ci", F.coalesce(F.sum("duration_us").over(_unbounded_before(w_in)), F.lit(0)))

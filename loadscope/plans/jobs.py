@@ -373,24 +373,46 @@ def runner_log_import(spark: SparkSession, csv_root: str, quarantine: str | None
 # ------------------------------------------------------------------ timeline
 
 
+def _written(spark: SparkSession, df: DataFrame, job: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` once under the shared work folder and continue from the written table.
+
+    Later steps read the table instead of recomputing its lineage in every
+    branch of their plan, and a lost executor costs a re-read, not a rerun.
+    """
+    target = work_dir(spark, job)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(target)
+    stored = spark.read.parquet(target)
+    if partition_by:
+        stored = stored.withColumn(partition_by, F.col(partition_by).cast("bigint"))
+    return stored.select(*df.columns)
+
+
+def _normalized_frames(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    t = Tables(spark, base_dir)
+    return _written(spark, tl.normalize_timeline(t.video_frames, t.runs), "normalized_frames"), t.runs
+
+
 def normalize_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return tl.normalize_timeline(t.video_frames, t.runs)
 
 
 def resample_frames(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return tl.resample_frames(tl.normalize_timeline(t.video_frames, t.runs), t.runs)
+    frames, runs = _normalized_frames(spark, base_dir)
+    return tl.resample_frames(frames, runs)
 
 
 def segment_frames(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return tl.segment_frames(tl.normalize_timeline(t.video_frames, t.runs), t.runs)
+    frames, runs = _normalized_frames(spark, base_dir)
+    return tl.segment_frames(frames, runs)
 
 
 def build_playlists(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return tl.build_playlists(tl.segment_frames(tl.normalize_timeline(t.video_frames, t.runs), t.runs))
+    frames, runs = _normalized_frames(spark, base_dir)
+    return tl.build_playlists(tl.segment_frames(frames, runs))
 
 
 # ----------------------------------------------------------------- streaming
