@@ -222,3 +222,26 @@ def weekly_grade_trend(grades: DataFrame, runs: DataFrame) -> DataFrame:
         (F.count_if(F.col("grade").isin("A+", "A")) / n).alias("a_share"),
         (F.count_if(F.col("grade") == LOWEST_GRADE) / n).alias("d_share"),
     )
+
+
+REGRESSION_POINTS = 10
+
+
+def score_regressions(grades: DataFrame, runs: DataFrame, points: int = REGRESSION_POINTS) -> DataFrame:
+    """Per graded run: the previous run on the same host and mode, the score change, and a regression flag.
+
+    Runs are ordered by start time (then run_id) within (host_id, mode_group);
+    the window runs over the run dimension, one row per run, never over samples.
+    ``regressed`` is true when the score fell by at least ``points``.
+    """
+    g = grades.select("run_id", "total_score").join(
+        runs.select("run_id", "host_id", "started_at", mode_group().alias("mode_group")), "run_id")
+    w = Window.partitionBy("host_id", "mode_group").orderBy("started_at", "run_id")
+    prev = g.select(
+        "run_id", "host_id", "mode_group", "started_at", "total_score",
+        F.lag("run_id").over(w).alias("prev_run_id"),
+        F.lag("total_score").over(w).alias("prev_score"),
+    )
+    delta = (F.col("total_score") - F.col("prev_score")).cast("bigint")
+    return prev.select("run_id", "host_id", "mode_group", "started_at", "total_score", "prev_run_id", "prev_score",
+                       delta.alias("delta"), F.coalesce(delta <= -points, F.lit(False)).alias("regressed"))

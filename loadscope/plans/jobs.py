@@ -328,6 +328,11 @@ def weekly_grade_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return sc.weekly_grade_trend(sc.performance_grade(t.runs, t.telemetry, t.output_files), t.runs)
 
 
+def score_regressions(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return sc.score_regressions(sc.performance_grade(t.runs, t.telemetry, t.output_files), t.runs)
+
+
 def _stamp() -> str:
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
 

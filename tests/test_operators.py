@@ -328,3 +328,14 @@ def test_threshold_levels(spark):
     assert not any(m == "temp" and s in (3, 4) for s, m, _ in got)
     assert all(level == "critical" for _, m, level in got if m == "cpu")
     assert not any(m == "host_mem" for _, m, _ in got)
+
+
+def test_score_regressions_follow_start_order_per_host_and_mode(spark):
+    grades = spark.createDataFrame([(1, 90), (2, 70), (3, 85), (4, 50), (5, 60)], "run_id bigint, total_score bigint")
+    runs = spark.createDataFrame(
+        [(1, 7, " Standard", T0), (2, 7, "standard", T0 + dt.timedelta(days=1)),
+         (3, 7, "standard", T0 + dt.timedelta(days=2)), (4, 8, "standard", T0), (5, 7, None, T0)],
+        "run_id bigint, host_id bigint, mode string, started_at timestamp")
+    got = {r.run_id: (r.prev_run_id, r.delta, r.regressed) for r in scoring.score_regressions(grades, runs).collect()}
+    assert got == {1: (None, None, False), 2: (1, -20, True), 3: (2, 15, False), 4: (None, None, False),
+                   5: (None, None, False)}
