@@ -98,3 +98,18 @@ def test_json_export_round_trip(spark, tmp_path):
     back = files.read_telemetry_json(spark, [str(tmp_path / "json")], df.schema)
     assert sorted(back.collect()) == sorted(df.dropDuplicates(["run_id", "sample_seq"]).collect())
     assert {"run=1", "run=2"} <= set(os.listdir(tmp_path / "json"))
+
+
+def test_log_line_numbers_hold_across_many_splits(spark, tmp_path):
+    folder = tmp_path / "run_id=3"
+    folder.mkdir()
+    lines = [f"frame={i} speed={i % 7}.5x" for i in range(3000)]
+    (folder / "nvenc1_process.log").write_text("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 4
+        rows = sorted((r.line_no, r.line) for r in files.read_encoder_logs(spark, str(tmp_path)).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert rows == list(zip(range(1, 3001), lines))
