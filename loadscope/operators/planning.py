@@ -88,8 +88,13 @@ def job_parameters(runs: DataFrame) -> DataFrame:
     parts = F.split(F.col("_res"), "[xX]")
     two = F.size(parts) == 2
 
+    def digits(i):
+        return F.trim(F.get(parts, i))
+
+    two = two & F.coalesce(digits(0).rlike(r"^[0-9]+$") & digits(1).rlike(r"^[0-9]+$"), F.lit(False))
+
     def dim(i):
-        return F.when(two, F.trim(F.get(parts, i)).try_cast("bigint"))
+        return F.when(two, digits(i).try_cast("bigint"))
 
     kbps = _kbps(F.col("_bitrate"))
     return manifest.join(cfg, "run_id").select(

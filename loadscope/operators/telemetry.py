@@ -190,7 +190,7 @@ def _samples_with_hosts(telemetry: DataFrame, runs: DataFrame, hosts: DataFrame
     if hosts is not None:
         # The host inventory is a fixed fleet, so broadcasting it is bounded.
         joined = joined.join(F.broadcast(hosts.select("host_id", F.col("gpu_name").alias("host_gpu_name"))),
-                             "host_id", "left")
+                             "host_id")
     return joined
 
 

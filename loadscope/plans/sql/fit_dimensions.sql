@@ -31,10 +31,10 @@ dims AS (
 jobs AS (
     SELECT m.run_id, m.stream_id, m.encoder_id,
            CAST(m.stream_id - 1 - (m.encoder_id - 1) * m.n AS BIGINT) AS input_index,
-           CASE WHEN len(d.parts) = 2 AND regexp_matches(d.parts[1], '^[0-9]+$')
-                     AND regexp_matches(d.parts[2], '^[0-9]+$') THEN TRY_CAST(d.parts[1] AS BIGINT) END AS width,
-           CASE WHEN len(d.parts) = 2 AND regexp_matches(d.parts[1], '^[0-9]+$')
-                     AND regexp_matches(d.parts[2], '^[0-9]+$') THEN TRY_CAST(d.parts[2] AS BIGINT) END AS height,
+           CASE WHEN len(d.parts) = 2 AND regexp_matches(trim(d.parts[1]), '^[0-9]+$')
+                     AND regexp_matches(trim(d.parts[2]), '^[0-9]+$') THEN TRY_CAST(trim(d.parts[1]) AS BIGINT) END AS width,
+           CASE WHEN len(d.parts) = 2 AND regexp_matches(trim(d.parts[1]), '^[0-9]+$')
+                     AND regexp_matches(trim(d.parts[2]), '^[0-9]+$') THEN TRY_CAST(trim(d.parts[2]) AS BIGINT) END AS height,
            d.fps, d.preset, d.kbps AS bitrate_kbps, d.kbps AS maxrate_kbps, 4 * d.kbps AS bufsize_kbps, d.segment_s
     FROM manifest m JOIN dims d USING (run_id)
 ),

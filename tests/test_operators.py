@@ -339,3 +339,16 @@ def test_score_regressions_follow_start_order_per_host_and_mode(spark):
     got = {r.run_id: (r.prev_run_id, r.delta, r.regressed) for r in scoring.score_regressions(grades, runs).collect()}
     assert got == {1: (None, None, False), 2: (1, -20, True), 3: (2, 15, False), 4: (None, None, False),
                    5: (None, None, False)}
+
+
+def test_job_sheet_odd_resolutions_and_bitrates(spark):
+    base = _runs(spark, [(1, "custom", 1, 1)]).withColumn("fps", F.lit(25).cast("bigint")) \
+        .withColumn("preset", F.lit(None).cast("string")).withColumn("segment_s", F.lit(4).cast("bigint"))
+    cases = [(" 1280 x 720 ", "2m", (1280, 720, 2000)), ("1280x", "3500K", (None, None, 3500)),
+             ("-1x5", "1.5M", (None, None, 1500)), ("1x2x3", "fast", (None, None, None)),
+             (None, None, (1280, 720, 2000))]
+    for res, bitrate, want in cases:
+        runs = base.withColumn("resolution", F.lit(res).cast("string")).withColumn("bitrate", F.lit(bitrate).cast("string"))
+        row = planning.job_parameters(runs).first()
+        assert (row.width, row.height, row.bitrate_kbps) == want, (res, bitrate)
+        assert (row.preset, row.fps, row.segment_s) == ("p4", 25, 4)
