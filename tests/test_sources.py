@@ -113,3 +113,17 @@ def test_log_line_numbers_hold_across_many_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert rows == list(zip(range(1, 3001), lines))
+
+
+def test_reports_are_named_files_with_null_sections(spark, tmp_path):
+    report = spark.createDataFrame(
+        [(7, (1.5, None), None), (8, None, ("A", 90))],
+        "run_id bigint, telemetry struct<util_mean:double,temp_max:bigint>, "
+        "performance_grade struct<grade:string,total_score:bigint>")
+    assert files.write_report_json(report, str(tmp_path / "reports"), "20260301_120000") == 2
+    names = sorted(n for n in os.listdir(tmp_path / "reports") if not n.startswith("."))
+    assert names == ["performance_report_7_20260301_120000.json", "performance_report_8_20260301_120000.json"]
+    text = (tmp_path / "reports" / names[0]).read_text()
+    assert '"temp_max":null' in text and '"performance_grade":null' in text
+    back = spark.read.schema(report.schema).json(str(tmp_path / "reports"))
+    assert sorted(back.collect()) == sorted(report.collect())
