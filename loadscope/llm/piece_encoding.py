@@ -11,9 +11,12 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
+from operator import add
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark import SparkFiles
@@ -25,8 +28,8 @@ from loadscope.llm.columns import strings
 SPACE = "▁"
 MODEL_NAME = "piece_bpe_32k.model"
 #: A word with the spaces before it; no piece reaches from a letter over a space.
-CHUNKS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-CACHED_CHUNKS = 300_000
+CHUNKS = re.compile(" *[^ ]+| +")
+CACHED_CHUNKS = 400_000
 
 
 class PieceEncoder:
@@ -37,8 +40,9 @@ class PieceEncoder:
         size = model.get_piece_size()
         plain = [i for i in range(size) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)
                                                 or model.is_unused(i))]
-        self.score = {model.id_to_piece(i): model.get_score(i) for i in plain}
-        self.id = {model.id_to_piece(i): i for i in plain}
+        # Pieces are kept with plain spaces, like the texts.
+        self.id = {model.id_to_piece(i).replace(SPACE, " "): i for i in plain}
+        self.score = {piece: model.get_score(i) for piece, i in self.id.items()}
         self.end = model.eos_id()
         self.byte = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.bytes_of = [model.id_to_piece(i).replace(SPACE, " ").encode() for i in range(size)]
@@ -47,14 +51,18 @@ class PieceEncoder:
                 self.bytes_of[i] = b""
         for b, i in enumerate(self.byte):
             self.bytes_of[i] = bytes([b])
+        self.joined = {pair for piece in self.id for pair in map(add, piece, piece[1:])}
         self.longest = ahocorasick.Automaton()
         for piece in self.id:
-            if self.merged(piece) == [piece]:
+            if len(piece) > 1 and self.merged(piece) == [piece]:
                 self.longest.add_word(piece, len(piece) - 1)
         self.longest.make_automaton()
+        #: The next longest piece that each piece begins with, or nothing.
+        self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if n == 1 or p[:n] in self.longest), "")
+                        for p in self.id}
         self.fits: dict[tuple[str, str], str] = {}
-        self.recent: dict[str, list[int]] = {}
-        self.older: dict[str, list[int]] = {}
+        self.recent: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text by its definition: join the best-scored pair, the leftmost first, until none is left."""
@@ -70,44 +78,41 @@ class PieceEncoder:
     def fitting(self, before: str, piece: str) -> str:
         """The longest piece that ``piece`` begins with and that may follow ``before``: merging both gives them again."""
         while piece and before and self.merged(before + piece) != [before, piece]:
-            piece = self.shorter(piece)
+            piece = self.shorter[piece]
         return piece
 
-    def shorter(self, piece: str) -> str:
-        """The next longest piece that ``piece`` begins with, or nothing."""
-        return next((piece[:n] for n in range(len(piece) - 1, 0, -1) if piece[:n] in self.longest), "")
-
     def split(self, text: str) -> list[str]:
         """Pieces of ``text``; a character without a piece stands alone."""
         size = len(text)
-        longest = [0] * size
+        longest = [1] * size
         for last, before in self.longest.iter(text):
             longest[last - before] = before + 1  # a later match from the same start is longer
-        fits = self.fits
+        fits, known = self.fits, self.id
         dead = bytearray(size + 1)
         out: list[str] = []
         pos = 0
         before = ""
         while pos < size:
-            if not longest[pos]:
-                out.append(text[pos])
+            piece = text[pos:pos + longest[pos]]
+            if piece not in known:
+                out.append(piece)
                 pos += 1
                 before = ""
                 continue
-            piece = text[pos:pos + longest[pos]]
             while True:
-                found = fits.get((before, piece))
+                pair = before, piece
+                found = fits.get(pair) if before else piece
                 if found is None:
-                    found = fits[before, piece] = self.fitting(before, piece)
+                    found = fits[pair] = self.fitting(before, piece)
                 if found and not dead[pos + len(found)]:
                     break
-                piece = self.shorter(found)
+                piece = self.shorter[found] if found else found
                 if not piece:
                     # No way on from here: take the last piece back and try a shorter one in its place.
                     dead[pos] = 1
                     piece = out.pop()
                     pos -= len(piece)
-                    before = out[-1] if out and out[-1] in self.id else ""
+                    before = out[-1] if out and out[-1] in known else ""
             out.append(found)
             pos += len(found)
             before = found
@@ -118,7 +123,7 @@ class PieceEncoder:
         ids: list[int] = []
         if text:
             recent = self.recent
-            for chunk in CHUNKS.findall(SPACE + text.replace(" ", SPACE)):
+            for chunk in CHUNKS.findall(" " + text.replace(SPACE, " ")):
                 got = recent.get(chunk)
                 if got is None:
                     got = self.remember(chunk)
@@ -126,12 +131,21 @@ class PieceEncoder:
         ids.append(self.end)
         return ids
 
-    def remember(self, chunk: str) -> list[int]:
-        """Ids of a chunk; short chunks are kept in two generations, so that common ones outlast rare ones."""
+    def remember(self, chunk: str) -> tuple[int, ...]:
+        """Ids of a chunk; short chunks are kept in two generations, so that common ones outlast rare ones.
+
+        A chunk is first cut between characters that no piece holds side by side,
+        as no merge can cross there; its parts are much more often known.
+        """
         got = self.older.get(chunk)
         if got is None:
-            got = [i for p in self.split(chunk)
-                   for i in ([self.id[p]] if p in self.id else [self.byte[b] for b in p.encode()])]
+            cuts = [i for i, pair in enumerate(map(add, chunk, chunk[1:]), 1) if pair not in self.joined]
+            if cuts:
+                parts = [chunk[a:b] for a, b in zip([0, *cuts], [*cuts, len(chunk)])]
+                got = tuple(i for part in parts for i in self.recent.get(part) or self.remember(part))
+            else:
+                got = tuple(i for p in self.split(chunk)
+                            for i in ((self.id[p],) if p in self.id else [self.byte[b] for b in p.encode()]))
         if len(chunk) < 64:
             if len(self.recent) >= CACHED_CHUNKS:
                 self.older, self.recent = self.recent, {}
@@ -166,8 +180,10 @@ def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", ids_
     @F.arrow_udf("struct<ids:array<int>,decoded:string>")
     def both(texts: pa.Array) -> pa.Array:
         model = encoder(SparkFiles.get(name))
-        ids = [model.encode(t) for t in strings(texts)]
-        return pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())),
+        ids = [array("i", model.encode(t)) for t in strings(texts)]
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        flat = pa.array(np.frombuffer(b"".join(ids), np.int32))
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(ends), flat),
                                            pa.array(map(model.decode, ids), pa.string())], ["ids", "decoded"])
 
     out = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in (ids_col, decoded_col)],
