@@ -122,8 +122,7 @@ def traverse(counts: np.ndarray, word: np.ndarray, pair: np.ndarray, tokens: int
     The state before a token is the token before it, so the states of all texts
     are known at once and the weights of the arcs taken can be read off together.
     """
-    arcs = np.unique(np.concatenate([word, pair]))
-    seen, together = counts[np.searchsorted(arcs, word)], counts[np.searchsorted(arcs, pair)]
+    seen, together = np.split(counts[np.unique(np.concatenate([word, pair]), return_inverse=True)[1]], 2)
     state = np.roll(seen, 1)  # readings of the word before; the first text follows an end like all others
     single = (seen + 1) / (tokens + words + 1)
     trust = TRUST * state / (state + HALF_TRUST)
