@@ -28,9 +28,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def strings(column: pa.Array) -> list[str]:
-    """Texts of an Arrow column; null counts as empty."""
-    return [t or "" for t in column.to_pylist()]
+def strings(column: pa.Array) -> Iterator[str]:
+    """Texts of an Arrow column, one at a time to spare memory; null counts as empty."""
+    return (t.as_py() or "" for t in column)
 
 
 def pieces(texts: list[str], most: int) -> Iterator[tuple[int, int]]:

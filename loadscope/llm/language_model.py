@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from loadscope.llm.columns import stored
 
-BLOCK_CHARS = 16 << 20
+BLOCK_CHARS = 8 << 20
 #: How far the pairs of a state are trusted, and the number of readings for half of that trust.
 TRUST = 0.5
 HALF_TRUST = 3.0

@@ -242,5 +242,5 @@ def main_text(spark: SparkSession, html: Column) -> Column:
 
     @F.arrow_udf("string")
     def of(pages: pa.Array) -> pa.Array:
-        return pa.array(main_texts(strings(pages), trees), pa.string())
+        return pa.array(main_texts(list(strings(pages)), trees), pa.string())
     return of(html)

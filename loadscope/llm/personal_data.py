@@ -27,6 +27,8 @@ from loadscope.llm.columns import strings
 BASE_KINDS = ("email", "ip", "card", "phone")
 EXAMPLES = 4000
 MOST_FALSE = 0.01
+#: Texts judged together.
+BATCH = 500
 
 LOCAL = set("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -217,7 +219,8 @@ def personal_spans(spark: SparkSession, text: Column) -> Column:
     def of(texts: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
         return pa.array([[dict(zip(("kind", "start", "end"), s)) for s in spans]
-                         for spans in all_spans(strings(texts), trees, limits)], kind)
+                         for start in range(0, len(texts), BATCH)
+                         for spans in all_spans(list(strings(texts[start:start + BATCH])), trees, limits)], kind)
     return of(text)
 
 
@@ -237,7 +240,10 @@ def redact_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     @F.arrow_udf("string")
     def clean(texts: pa.Array) -> pa.Array:
-        given = texts.to_pylist()
-        spans = all_spans([t or "" for t in given], trees, limits)
-        return pa.array([t and redact(t, s) for t, s in zip(given, spans)], pa.string())
+        out = []
+        for start in range(0, len(texts), BATCH):
+            given = texts[start:start + BATCH].to_pylist()
+            spans = all_spans([t or "" for t in given], trees, limits)
+            out += [t and redact(t, s) for t, s in zip(given, spans)]
+        return pa.array(out, pa.string())
     return docs.withColumn(text_col, clean(F.col(text_col)))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 from operator import add
 
@@ -29,7 +30,28 @@ SPACE = "▁"
 MODEL_NAME = "piece_bpe_32k.model"
 #: A word with the spaces before it; no piece reaches from a letter over a space.
 CHUNKS = re.compile(" *[^ ]+| +")
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 350_000
+FITTING_PIECES = 300_000
+
+
+class Known(dict):
+    """Results by chunk, worked out when first asked for.
+
+    Short chunks are kept in two generations, so that common ones outlast rare ones.
+    """
+
+    def __init__(self, work_out: Callable[[str], bytes]):
+        super().__init__()
+        self.work_out, self.older = work_out, {}
+
+    def __missing__(self, chunk: str) -> bytes:
+        got = self.older.get(chunk) or self.work_out(chunk)
+        if len(chunk) < 64:
+            if len(self) >= CACHED_CHUNKS:
+                self.older = dict(self)
+                self.clear()
+            self[chunk] = got
+        return got
 
 
 class PieceEncoder:
@@ -43,7 +65,7 @@ class PieceEncoder:
         # Pieces are kept with plain spaces, like the texts.
         self.id = {model.id_to_piece(i).replace(SPACE, " "): i for i in plain}
         self.score = {piece: model.get_score(i) for piece, i in self.id.items()}
-        self.end = model.eos_id()
+        self.end = array("i", [model.eos_id()]).tobytes()
         self.byte = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.bytes_of = [model.id_to_piece(i).replace(SPACE, " ").encode() for i in range(size)]
         for i in range(size):
@@ -61,8 +83,7 @@ class PieceEncoder:
         self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if n == 1 or p[:n] in self.longest), "")
                         for p in self.id}
         self.fits: dict[tuple[str, str], str] = {}
-        self.recent: dict[str, tuple[int, ...]] = {}
-        self.older: dict[str, tuple[int, ...]] = {}
+        self.known = Known(self.chunk_ids)
 
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text by its definition: join the best-scored pair, the leftmost first, until none is left."""
@@ -92,6 +113,8 @@ class PieceEncoder:
         out: list[str] = []
         pos = 0
         before = ""
+        if len(fits) > FITTING_PIECES:
+            fits.clear()
         while pos < size:
             piece = text[pos:pos + longest[pos]]
             if piece not in known:
@@ -118,43 +141,24 @@ class PieceEncoder:
             before = found
         return out
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Ids of ``text`` with the end id."""
-        ids: list[int] = []
-        if text:
-            recent = self.recent
-            for chunk in CHUNKS.findall(" " + text.replace(SPACE, " ")):
-                got = recent.get(chunk)
-                if got is None:
-                    got = self.remember(chunk)
-                ids += got
-        ids.append(self.end)
-        return ids
-
-    def remember(self, chunk: str) -> tuple[int, ...]:
-        """Ids of a chunk; short chunks are kept in two generations, so that common ones outlast rare ones.
+        chunks = CHUNKS.findall(" " + text.replace(SPACE, " ")) if text else []
+        return np.frombuffer(b"".join(map(self.known.__getitem__, chunks)) + self.end, np.int32)
+
+    def chunk_ids(self, chunk: str) -> bytes:
+        """Ids of a chunk as 32-bit numbers.
 
         A chunk is first cut between characters that no piece holds side by side,
         as no merge can cross there; its parts are much more often known.
         """
-        got = self.older.get(chunk)
-        if got is None:
-            cuts = [i for i, pair in enumerate(map(add, chunk, chunk[1:]), 1) if pair not in self.joined]
-            if cuts:
-                parts = [chunk[a:b] for a, b in zip([0, *cuts], [*cuts, len(chunk)])]
-                got = tuple(i for part in parts for i in self.recent.get(part) or self.remember(part))
-            else:
-                got = tuple(i for p in self.split(chunk)
-                            for i in ((self.id[p],) if p in self.id else [self.byte[b] for b in p.encode()]))
-        if len(chunk) < 64:
-            if len(self.recent) >= CACHED_CHUNKS:
-                self.older, self.recent = self.recent, {}
-                if len(self.fits) > CACHED_CHUNKS:
-                    self.fits.clear()
-            self.recent[chunk] = got
-        return got
+        cuts = [i for i, pair in enumerate(map(add, chunk, chunk[1:]), 1) if pair not in self.joined]
+        if cuts:
+            return b"".join(self.known[chunk[a:b]] for a, b in zip([0, *cuts], [*cuts, len(chunk)]))
+        return array("i", [i for p in self.split(chunk) for i in (
+            (self.id[p],) if p in self.id else [self.byte[b] for b in p.encode()])]).tobytes()
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         """Text of ``ids``, without the space that encoding puts first."""
         data = b"".join(map(self.bytes_of.__getitem__, ids))
         return data.removeprefix(b" ").decode("utf-8", "replace")
@@ -180,11 +184,11 @@ def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", ids_
     @F.arrow_udf("struct<ids:array<int>,decoded:string>")
     def both(texts: pa.Array) -> pa.Array:
         model = encoder(SparkFiles.get(name))
-        ids = [array("i", model.encode(t)) for t in strings(texts)]
+        ids = [model.encode(t) for t in strings(texts)]
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        flat = pa.array(np.frombuffer(b"".join(ids), np.int32))
+        flat = pa.array(np.concatenate([np.zeros(0, np.int32), *ids]))
         return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(ends), flat),
-                                           pa.array(map(model.decode, ids), pa.string())], ["ids", "decoded"])
+                                           pa.array((model.decode(i.tolist()) for i in ids), pa.string())], ["ids", "decoded"])
 
     out = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in (ids_col, decoded_col)],
                       both(F.col(text_col)).alias("_encoded"))
