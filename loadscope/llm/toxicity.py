@@ -38,9 +38,11 @@ WORDS = re.compile(r"[^\W\d_]+")
 STEM_LETTERS = range(3, 9)
 SEPARATORS = str.maketrans("", "", " ._-")
 
-LABELLED_ROWS = 12_000
+LABELLED_ROWS = 8_000
 VOCABULARY = 2000
 LEAST_DOCUMENTS = 3
+#: Log odds beyond which no word of a large vocabulary comes by chance.
+CERTAIN = 20.0
 THRESHOLD = 0.7
 
 
@@ -129,17 +131,26 @@ def samples(text: str) -> tuple[int, int, int]:
     return tuple(min(r * k % (2 ** 32 - 5) for r in runs) for k in (48271, 69621, 1299709))
 
 
+def stems_of(letters: int) -> Column:
+    """The first ``letters`` letters of each of the words that have as many."""
+    return F.transform(F.filter("words", lambda w: F.length(w) >= letters),
+                       lambda w: F.concat(F.substring(w, 1, letters), F.lit("-")))
+
+
 def telling_marks(examples: DataFrame, vocabulary: int = VOCABULARY) -> tuple[float, dict[str, float]]:
     """Chance that a text without telling marks is toxic, and each telling mark's own chance.
 
-    ``examples`` has columns marks and label.  The mark that best explains the
+    ``examples`` has columns row, words, label and the samples a, b and c, of
+    which near copies share one; one of them counts.  The mark that best explains the
     toxic texts comes first; each next one must explain some that are still
     unexplained, so a word gets no weight for merely standing beside a telling one.
     """
-    examples = stored(examples.select("marks", "label", F.monotonically_increasing_id().alias("row")), "marked_texts")
+    single_copies = examples.select("row", "a", "b", "c").dropDuplicates(["a"]).dropDuplicates(["b"]).dropDuplicates(["c"])
+    examples = examples.join(F.broadcast(stored(single_copies.select("row"), "labelled_rows")), "row")
     n, toxic = examples.agg(F.count(F.lit(1)), F.sum("label")).first()
     toxic = toxic or 0
-    single = examples.select("label", "row", F.explode("marks").alias("mark"))
+    single = examples.select("label", "row", F.explode(F.array_distinct(F.flatten(
+        F.array("words", *map(stems_of, STEM_LETTERS))))).alias("mark"))
     best = (single.groupBy("mark").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("toxic"))
             .where((F.col("toxic") >= LEAST_DOCUMENTS) & (2 * F.col("toxic") > F.col("n")))
             .orderBy((F.col("toxic") * F.log((F.col("toxic") + 0.5) / (F.col("n") + 1) * F.lit(max(n, 1) / max(toxic, 1))))
@@ -148,6 +159,7 @@ def telling_marks(examples: DataFrame, vocabulary: int = VOCABULARY) -> tuple[fl
             .agg(F.collect_list("row").alias("rows")).toPandas())
     open_rows = {m: set(r) for m, r in zip(rows["mark"], rows["rows"])}
     chance = {m: (len(r) + 0.5) / (k + 1) for m, k, r in zip(rows["mark"], rows["n"], rows["rows"])}
+    proof = {m: len(r) * float(np.log(chance[m] * n / toxic)) for m, r in open_rows.items()}
     chosen: dict[str, float] = {}
     left = toxic
     while open_rows:
@@ -158,6 +170,12 @@ def telling_marks(examples: DataFrame, vocabulary: int = VOCABULARY) -> tuple[fl
         chosen[mark] = chance[mark]
         left -= len(explained)
         open_rows = {m: rest for m, r in open_rows.items() if (rest := r - explained)}
+    # A mark too common in toxic texts for chance counts too, even if others explain the same texts.
+    for mark in sorted(proof, key=lambda m: (proof[m], len(m), m), reverse=True):
+        word = mark.rstrip("-")
+        if proof[mark] > CERTAIN and chance[mark] > 0.9 and not any(
+                word.startswith(c) or c.startswith(word) for c in (m.rstrip("-") for m in chosen)):
+            chosen[mark] = chance[mark]
     return (left + 0.5) / (n - toxic + left + 1), chosen
 
 
@@ -173,20 +191,21 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     """
     model = letter_model(docs.select(text_col))
 
-    @F.arrow_udf("struct<marks:array<string>,a:bigint,b:bigint,c:bigint>")
+    @F.arrow_udf("struct<words:array<string>,a:bigint,b:bigint,c:bigint>")
     def read(texts: pa.Array) -> pa.Array:
-        restorer, given = Restorer(model), strings(texts)
+        restorer = Restorer(model)
+        rows = [(sorted(restorer.words(t)), *samples(t)) for t in strings(texts)]
         return pa.StructArray.from_arrays(
-            [pa.array([sorted(restorer.marks(t)) for t in given], pa.list_(pa.string())),
-             *(pa.array(x, pa.int64()) for x in zip(*map(samples, given)))], ["marks", "a", "b", "c"])
+            [pa.array([r[i] for r in rows], pa.int64() if i else pa.list_(pa.string())) for i in range(4)],
+            ["words", "a", "b", "c"])
 
     chosen = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
               .select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("label"))
               .orderBy(F.xxhash64("_id"), "_id").limit(labelled_rows))
     examples = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-                .join(F.broadcast(chosen), "_id").select(read("_text").alias("read"), "label").select("read.*", "label"))
-    start, chances = telling_marks(stored(examples, "labelled_texts").dropDuplicates(["a"]).dropDuplicates(["b"])
-                                    .dropDuplicates(["c"]))
+                .join(F.broadcast(chosen), "_id").select(read("_text").alias("read"), "label")
+                .select("read.*", "label", F.monotonically_increasing_id().alias("row")))
+    start, chances = telling_marks(stored(examples, "labelled_texts"))
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
