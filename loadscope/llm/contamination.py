@@ -37,8 +37,9 @@ def characters(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
-def edits(passage: np.ndarray, region: np.ndarray) -> int:
-    """Fewest edits between ``passage`` and any part of ``region``, over the diagonals that start in its spare length."""
+def edits(passage: np.ndarray, region: np.ndarray, most: int) -> int:
+    """Fewest edits between ``passage`` and any part of ``region``, over the band of diagonals that ``most`` edits can reach."""
+    region = np.pad(region, most)  # a passage may start or end with its own edits
     diagonals = np.arange(max(len(region) - len(passage), 0) + 1)
     padded = np.append(region, np.zeros(len(passage) + len(diagonals), np.uint32))
     far = len(passage) + 1
@@ -114,7 +115,7 @@ def search(texts: list[str], passages: Passages, gram: int, known: np.ndarray) -
                 continue
             first = band * (2 * k + 1) - k
             region = group[t][max(first, 0):first + len(passage) + 8 * k + 4]
-            cost = 0 if passage in region else edits(characters(passage), characters(region))
+            cost = 0 if passage in region else edits(characters(passage), characters(region), k)
             if cost <= k:
                 best[key] = min(cost, best.get(key, cost))
     return best
