@@ -202,15 +202,12 @@ EXPECTED_GPU_MODEL_TEXT = "K90"
 
 
 def capacity_check(runs: DataFrame, hosts: DataFrame, model_text: str = EXPECTED_GPU_MODEL_TEXT) -> DataFrame:
-    """Per run: enough free VRAM and disk on its host, plus warnings on RAM, VRAM size and GPU model.
-
-    The host inventory is a fixed fleet, so it is broadcast.
-    """
+    """Per run: enough free VRAM and disk on its host, plus warnings on RAM, VRAM size and GPU model."""
     h = hosts.select("host_id", "vram_free_mb", "vram_total_mb", "disk_free_kb", "ram_kb", "gpu_name",
                      F.lit(True).alias("_known"))
     joined = runs.select("run_id", "host_id", "encoders", "video_count", "max_streams",
                          (resolved_streams() * F.col("encoders")).cast("bigint").alias("streams")) \
-        .join(F.broadcast(h), "host_id", "left")
+        .join(h, "host_id", "left")
     known = F.coalesce(F.col("_known"), F.lit(False))
     vram_ok = F.col("vram_free_mb") >= VRAM_MB_PER_STREAM * F.col("streams")
     disk_ok = (F.col("disk_free_kb") >= DISK_KB_PER_VIDEO * F.col("video_count")) & (

@@ -75,7 +75,7 @@ def performance_grade(runs: DataFrame, telemetry: DataFrame, output_files: DataF
     return performance_grade_from(grade_inputs(telemetry), success, runs)
 
 
-OWNED_PLAYLIST_RE = r"^output/nvenc([0-9]+)/stream([0-9]+)/playlist\.m3u8$"
+OWNED_PLAYLIST_RE = r"^output/nvenc([1-9][0-9]*)/stream([0-9]+)/playlist\.m3u8$"
 PASS_RATE = 95
 GOOD_RATE = 85
 

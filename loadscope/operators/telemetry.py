@@ -188,8 +188,7 @@ def host_metrics(telemetry: DataFrame) -> DataFrame:
 def _samples_with_hosts(telemetry: DataFrame, runs: DataFrame, hosts: DataFrame | None = None) -> DataFrame:
     joined = distinct_samples(telemetry).join(runs.select("run_id", "host_id"), "run_id")
     if hosts is not None:
-        # The host inventory is a fixed fleet, so broadcasting it is bounded.
-        joined = joined.join(F.broadcast(hosts.select("host_id", F.col("gpu_name").alias("host_gpu_name"))),
+        joined = joined.join(hosts.select("host_id", F.col("gpu_name").alias("host_gpu_name")),
                              "host_id")
     return joined
 
