@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadscope.llm.columns import stored, strings
+from loadscope.llm.columns import pieces, stored, strings
 
 #: The letters that a digit or sign may stand for.
 LOOKS_LIKE = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "bg", "7": "t", "8": "b", "9": "g",
@@ -29,11 +29,15 @@ ORDER = 4
 SIZE = len(LETTERS) + 1
 SMOOTHING = 5.0
 
-#: Words with a look-alike sign inside, letters set apart one by one, and letters repeated three times or more.
-DISGUISED = re.compile(
-    r"(?<![^\s(\"'.,;:])(?=[^\s]*[a-z])(?:[a-z]+[0-9@$!|+*]|[0-9@$!|+]+[a-z])[a-z0-9@$!|+*]{1,30}(?<![!|+*])(?![^\s)\"'.,;:!?])"
-    r"|(?<![\w@$])(?:[a-z0-9@$!][ ._*-]){2,30}[a-z0-9@$](?![\w@$])"
-    r"|(?<!\w)[a-z]*?([a-z])\1\1[a-z]*(?!\w)")
+#: Disguises, each after what a text needs for it: look-alike signs within words, letters set apart one by one, and
+#: letters repeated three times or more.
+DISGUISES = (
+    (re.compile(r"[0-9@$!|+*]"), re.compile(
+        r"(?<![^\s(\"'.,;:])(?=[^\s]*[a-z])(?:[a-z]+[0-9@$!|+*]|[0-9@$!|+]+[a-z])[a-z0-9@$!|+*]{1,30}(?<![!|+*])"
+        r"(?![^\s)\"'.,;:!?])")),
+    (re.compile(r"."), re.compile(r"(?<![\w@$])(?:[a-z0-9@$!][ ._*-]){2,30}[a-z0-9@$](?![\w@$])")),
+    (re.compile(r"([a-z])\1\1"), re.compile(r"(?<!\w)[a-z]*?([a-z])\1\1[a-z]*(?!\w)")),
+)
 WORDS = re.compile(r"[^\W\d_]+")
 STEM_LETTERS = range(3, 9)
 SEPARATORS = str.maketrans("", "", " ._-")
@@ -53,13 +57,13 @@ def letter_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         number[c] = number[c - 32] = i + 1
     total = np.zeros(SIZE ** ORDER, np.int64)
     for batch in batches:
-        for text in strings(batch.column(0)):
-            for start in range(0, len(text), 1 << 20):
-                x = number[np.frombuffer(f" {text[start:start + (1 << 20)]} ".encode("utf-8", "surrogatepass"), np.uint8)]
-                run = np.zeros(max(len(x) - ORDER + 1, 0), np.int64)
-                for k in range(ORDER):
-                    run = run * SIZE + x[k:k + len(run)]
-                total += np.bincount(run, minlength=len(total))
+        texts = list(strings(batch.column(0)))
+        for first, last in pieces(texts, 1 << 20):
+            x = number[np.frombuffer(f" {' '.join(texts[first:last])} ".encode("utf-8", "surrogatepass"), np.uint8)]
+            run = np.zeros(max(len(x) - ORDER + 1, 0), np.int64)
+            for k in range(ORDER):
+                run = run * SIZE + x[k:k + len(run)]
+            total += np.bincount(run, minlength=len(total))
     seen = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["run", "n"])
 
@@ -115,13 +119,22 @@ class Restorer:
             got = self.known[span] = restored(span, self.model)
         return got
 
+    def text(self, text: str) -> str:
+        """``text`` in lower case with its disguised words restored."""
+        text = text.lower()
+        for sign, disguise in DISGUISES:
+            if sign.search(text):
+                text = disguise.sub(self.word, text)
+        return text
+
     def words(self, text: str) -> set[str]:
-        return set(WORDS.findall(DISGUISED.sub(self.word, text.lower())))
+        return set(WORDS.findall(self.text(text)))
+
 
-    def marks(self, text: str, stems: Iterable[int] = STEM_LETTERS) -> set[str]:
-        """The text's words, and the stems that they begin with: insults are inflected and compounded."""
-        words = self.words(text)
-        return words.union(*({w[:k] + "-" for w in words if len(w) >= k} for k in stems))
+def marks_pattern(marks: Iterable[str]) -> re.Pattern:
+    """Finds words that are one of ``marks``, or begin with one that ends in a hyphen."""
+    ways = [re.escape(m[:-1]) if m[-1] == "-" else re.escape(m) + r"(?![^\W\d_])" for m in sorted(marks, key=len, reverse=True)]
+    return re.compile(r"(?<![^\W\d_])(?:" + "|".join(ways or [r"(?!)"]) + ")")
 
 
 def samples(text: str) -> tuple[int, int, int]:
@@ -207,9 +220,12 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
                 .select("read.*", "label", F.monotonically_increasing_id().alias("row")))
     start, chances = telling_marks(stored(examples, "labelled_texts"))
 
+    pattern = marks_pattern(chances)
+    by_text = {m.rstrip("-"): chance for m, chance in chances.items()}
+
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        restorer, stems = Restorer(model), {len(m) - 1 for m in chances if m[-1] == "-"}
-        return pa.array([1 - (1 - start) * prod(1 - chances[m] for m in restorer.marks(t, stems) & chances.keys())
+        restorer = Restorer(model)
+        return pa.array([1 - (1 - start) * prod(1 - by_text[m] for m in set(pattern.findall(restorer.text(t))))
                          for t in strings(texts)], pa.float64())
     return score(F.col(text_col))
