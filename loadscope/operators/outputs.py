@@ -104,7 +104,6 @@ def output_inventory(output_files: DataFrame) -> DataFrame:
 
 TEST_VIDEO_RE = r"^input/(.*/)?test_video_[^/]*\.mp4$"
 STREAM_DIR_ANY_RE = r"^output/nvenc[^/]*/stream[^/]*$"
-STORAGE_CATEGORIES = ("output", "log", "input")
 
 
 def storage_usage(output_files: DataFrame) -> DataFrame:

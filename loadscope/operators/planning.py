@@ -261,3 +261,28 @@ def fit_dimensions(runs: DataFrame, input_videos: DataFrame) -> DataFrame:
         F.when(wide, F.expr("(iw * th) div ih")).otherwise(F.col("tw")).cast("bigint").alias("out_width"),
         F.when(wide, F.col("th")).otherwise(F.expr("(ih * tw) div iw")).cast("bigint").alias("out_height"),
     )
+
+
+PLANNED_CODEC = "h264"
+FRACTION_RE = r"^([0-9]+)/([0-9]+)$"
+
+
+def source_rate_check(input_tracks: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per input: codec and frame rate of its first video track, and whether the encoder keeps, drops or repeats frames.
+
+    Only the latest probe counts.  Rates are compared as fractions, so 30000/1001 is slower than 30.
+    """
+    key = ["run_id", "stream_id"]
+    first_video = F.min(F.when(F.col("kind") == "video", F.struct("track_no", "codec", "frame_rate")))
+    video = input_tracks.groupBy(*key, "probed_at").agg(first_video.alias("video")).groupBy(*key).agg(
+        F.max(F.struct("probed_at", "video")).alias("latest")).select(*key, "latest.video.*")
+    part = lambda i: F.nullif(F.regexp_extract("frame_rate", FRACTION_RE, i).try_cast("decimal(18,0)"), F.lit(0))
+    rated = video.join(runs.select("run_id", F.coalesce("fps", F.lit(DEFAULT_FPS)).cast("bigint").alias("target_fps")),
+                       "run_id").withColumn("_a", part(1)).withColumn("_b", part(2))
+    wanted = F.col("target_fps") * F.col("_b")
+    codec = F.lower(F.trim("codec"))
+    return rated.select(
+        *key, codec.alias("codec"), (F.col("_a").cast("double") / F.col("_b").cast("double")).alias("source_fps"),
+        "target_fps", F.when(F.col("_a") == wanted, "keep").when(F.col("_a") > wanted, "drop")
+        .when(F.col("_a") < wanted, "repeat").alias("action"),
+        F.coalesce(codec == PLANNED_CODEC, F.lit(False)).alias("codec_ok"))

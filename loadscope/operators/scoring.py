@@ -245,3 +245,30 @@ def score_regressions(grades: DataFrame, runs: DataFrame, points: int = REGRESSI
     delta = (F.col("total_score") - F.col("prev_score")).cast("bigint")
     return prev.select("run_id", "host_id", "mode_group", "started_at", "total_score", "prev_run_id", "prev_score",
                        delta.alias("delta"), F.coalesce(delta <= -points, F.lit(False)).alias("regressed"))
+
+
+def final_capacity_report(runs: DataFrame, telemetry: DataFrame, output_files: DataFrame,
+                          log_lines: DataFrame) -> DataFrame:
+    """Per host, over all its runs: stable streams, encoding speed, error rate and CPU, GPU and memory use.
+
+    Samples are summed per run before runs meet their hosts, so no sample is shuffled by host.
+    """
+    of_run = runs.select("run_id", "host_id")
+    audit = expected_success(runs, output_files)
+    listed = audit.join(output_files.select("run_id").distinct(), "run_id", "left_semi").join(of_run, "run_id")
+    errors = listed.groupBy("host_id").agg(
+        (F.lit(100.0) * (F.sum("expected") - F.sum("ok")) / F.nullif(F.sum("expected"), F.lit(0))).alias("error_pct"))
+    speed = encoding_speed(log_lines).where("speed_n > 0").join(of_run, "run_id").groupBy("host_id").agg(
+        F.avg("speed_mean").alias("speed_mean"))
+    use = distinct_samples(telemetry).groupBy("run_id").agg(
+        *[f(c).alias(f"{f.__name__}_{c}") for c in ("cpu_pct", "gpu_util_pct") for f in (F.sum, F.count)],
+        F.max("host_mem_pct").alias("host_mem_max"), F.max("vram_used_mb").alias("vram_max_mb"))
+    mean = lambda c: F.sum(f"sum_{c}") / F.nullif(F.sum(f"count_{c}"), F.lit(0))
+    use = use.join(of_run, "run_id").groupBy("host_id").agg(
+        mean("cpu_pct").alias("cpu_mean"), mean("gpu_util_pct").alias("gpu_mean"),
+        F.max("host_mem_max").alias("host_mem_max"), F.max("vram_max_mb").alias("vram_max_mb"))
+    report = runs.groupBy("host_id").agg(F.count(F.lit(1)).alias("runs"))
+    for part in (stable_capacity(audit, runs).select("host_id", "stable_streams"), speed, errors, use):
+        report = report.join(part, "host_id", "left")
+    return report.select("host_id", "runs", "stable_streams", "speed_mean", "error_pct", "cpu_mean", "gpu_mean",
+                         "host_mem_max", "vram_max_mb")

@@ -120,6 +120,14 @@ def util_by_load(telemetry: DataFrame) -> DataFrame:
     )
 
 
+def encoder_balance_by_load(telemetry: DataFrame) -> DataFrame:
+    """Per run and concurrent-stream count: encoder 1's share of both encoders' load, and its distance from half."""
+    both = F.sum(F.col("enc1_load") + F.col("enc2_load"))
+    share = F.lit(100.0) * F.sum("enc1_load") / F.nullif(both, F.lit(0))
+    return distinct_samples(telemetry).groupBy("run_id", "total_streams").agg(
+        F.count(F.lit(1)).alias("samples"), share.alias("enc1_share_pct"), F.abs(share - 50).alias("imbalance_pct"))
+
+
 def with_sample_index(samples: DataFrame) -> DataFrame:
     """Add ``sample_idx`` (0-based by sample_seq) and ``elapsed_s`` from the run's first ts.
 
@@ -318,7 +326,3 @@ INGEST_COLUMNS = [
 def ingest_projection(telemetry: DataFrame) -> DataFrame:
     """Row-level cleaning used by streaming ingest: recomputed VRAM percent, fixed columns."""
     return telemetry.withColumn("vram_pct", vram_pct()).select(*INGEST_COLUMNS)
-
-
-def sample_key() -> list[str]:
-    return list(SAMPLE_KEY)

@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from loadscope.functions.columns import SAMPLE_KEY
 from loadscope.operators import logs as lg
+from loadscope.operators import monitor_files as mf
 from loadscope.operators import outputs as out
 from loadscope.operators import planning as pl
 from loadscope.operators import probes as pr
 from loadscope.operators import reports as rp
 from loadscope.operators import scoring as sc
+from loadscope.operators import streams as st
 from loadscope.operators import telemetry as tel
 from loadscope.operators import timeline as tl
 from loadscope.session import work_dir
@@ -59,6 +61,10 @@ def util_by_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return tel.util_by_load(Tables(spark, base_dir).telemetry)
 
 
+def encoder_balance_by_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tel.encoder_balance_by_load(Tables(spark, base_dir).telemetry)
+
+
 def metric_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return tel.metric_series(Tables(spark, base_dir).telemetry)
 
@@ -333,6 +339,55 @@ def score_regressions(spark: SparkSession, base_dir: str) -> DataFrame:
     return sc.score_regressions(sc.performance_grade(t.runs, t.telemetry, t.output_files), t.runs)
 
 
+def manifest_grade(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return st.manifest_grade(t.runs, t.telemetry, t.output_files)
+
+
+def segment_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return st.segment_audit(Tables(spark, base_dir).output_files)
+
+
+def failed_stream_diagnosis(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return st.failed_stream_diagnosis(t.runs, t.hosts, t.output_files, t.input_videos, t.log_lines)
+
+
+def log_problem_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return lg.log_problem_catalog(t.log_lines, t.runs)
+
+
+def source_rate_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return pl.source_rate_check(t.input_tracks, t.runs)
+
+
+def final_capacity_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the report per host as JSON and return it read back."""
+    t = Tables(spark, base_dir)
+    report = sc.final_capacity_report(t.runs, t.telemetry, t.output_files, t.log_lines)
+    target = work_dir(spark, "final_capacity_report")
+    report.write.json(target)
+    return spark.read.schema(report.schema).json(target)
+
+
+def monitor_archive_import(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all monitor sessions' samples as a table, and beside it the list of empty and damaged files."""
+    monitor_files = Tables(spark, base_dir).monitor_files
+    mf.problem_files(monitor_files).write.parquet(work_dir(spark, "monitor_problem_files"))
+    return _written(spark, mf.monitor_samples(monitor_files), "monitor_archive")
+
+
+def analyze_run_folders(spark: SparkSession, base_dir: str, stamp: str | None = None) -> DataFrame:
+    """Analyse each run folder's newest monitor file, outputs and logs; write one JSON report per run."""
+    t = Tables(spark, base_dir)
+    report = _written(spark, mf.analyze_run_folders(t.runs, t.monitor_files, t.output_files, t.log_lines),
+                      "run_folder_analysis")
+    files.write_report_json(report, work_dir(spark, "run_folder_reports"), stamp or _stamp())
+    return report
+
+
 def _stamp() -> str:
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
 

@@ -15,6 +15,8 @@ TABLE_NAMES = (
     "input_videos",
     "video_frames",
     "runner_samples",
+    "monitor_files",
+    "input_tracks",
 )
 
 
