@@ -122,7 +122,9 @@ def segment_frames(normalized: DataFrame, runs: DataFrame) -> DataFrame:
     starts = (
         f.where(F.col("is_key")).groupBy(*STREAM, "_b", "_L").agg(F.min("pts_us").alias("start_us"))
         .join(ends, STREAM)
-        .where(F.col("start_us") < F.col("_end"))
+        # The first multiple that this keyframe serves must lie before the stream's end.
+        .withColumn("_k", F.coalesce(F.lag("_b").over(Window.partitionBy(*STREAM).orderBy("_b")) + 1, F.lit(0)))
+        .where(F.col("_k") * F.col("_L") < F.col("_end")).drop("_k")
     )
     starts = blocked_position(starts, STREAM, "_b", "seg_idx")
     nxt = starts.select(*STREAM, (F.col("seg_idx") - 1).alias("seg_idx"), F.col("start_us").alias("_next"),

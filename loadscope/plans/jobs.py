@@ -13,6 +13,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from loadscope.functions.columns import SAMPLE_KEY
 from loadscope.operators import logs as lg
@@ -121,8 +122,7 @@ def import_monitor_exports(spark: SparkSession, csv_paths: list[str], json_paths
     if csv_paths:
         parts.append(files.read_telemetry_csv(spark, csv_paths))
     if json_paths:
-        schema = spark.createDataFrame([], files.flat_ddl()).schema
-        parts.append(files.read_telemetry_json(spark, json_paths, schema))
+        parts.append(files.read_flat_json(spark, json_paths))
     raw = parts[0]
     for p in parts[1:]:
         raw = raw.unionByName(p, allowMissingColumns=True)
@@ -488,6 +488,21 @@ def _stream(spark: SparkSession, source_dir: str, max_files: int | None) -> Data
     return live.read_stream(spark, source_dir, schema, max_files)
 
 
+def _start(spark: SparkSession, job: str, source_dir: str, max_files: int | None, root: str,
+           interval_s: float | None = None) -> StreamingQuery:
+    """Start a streaming job on its folder ``root``, or resume it from the progress stored there."""
+    samples = _stream(spark, source_dir, max_files)
+    place = f"{root}/out", f"{root}/checkpoint", interval_s
+    if job == "telemetry_stream_ingest":
+        return live.start_ingest(samples, *place)
+    if job == "live_status":
+        return live.start_append(live.live_status(samples), *place)
+    if job == "threshold_alerts":
+        return live.start_append(live.alert_stream(samples), *place)
+    summary = live.running_summary if job == "running_summary" else live.progress_windows
+    return live.start_complete(summary(samples), *place)
+
+
 def telemetry_stream_ingest(spark: SparkSession, source_dir: str, max_files: int | None = None,
                             duration_s: float | None = None, root: str | None = None) -> DataFrame:
     """Ingest telemetry files as they land into a checkpointed table holding each sample once.
@@ -496,47 +511,59 @@ def telemetry_stream_ingest(spark: SparkSession, source_dir: str, max_files: int
     processed are skipped and no sample is lost or stored twice.
     """
     root = root or work_dir(spark, "telemetry_stream_ingest")
-    q = live.start_ingest(_stream(spark, source_dir, max_files), f"{root}/table", f"{root}/checkpoint",
-                          None if duration_s is None else 1.0)
+    q = _start(spark, "telemetry_stream_ingest", source_dir, max_files, root, None if duration_s is None else 1.0)
     live.run_until_done(q, duration_s)
-    return live.read_ingested(spark, f"{root}/table").select(*tel.INGEST_COLUMNS)
+    return live.read_ingested(spark, f"{root}/out").select(*tel.INGEST_COLUMNS)
+
+
+def _run_stream(spark: SparkSession, job: str, source_dir: str, max_files: int | None, root: str | None) -> DataFrame:
+    root = root or work_dir(spark, job)
+    live.run_until_done(_start(spark, job, source_dir, max_files, root))
+    return spark.read.parquet(f"{root}/out")
 
 
 def live_status(spark: SparkSession, source_dir: str, max_files: int | None = None,
                 root: str | None = None) -> DataFrame:
     """Append the monitor's status line for every incoming sample; returns the appended rows."""
-    root = root or work_dir(spark, "live_status")
-    q = live.start_append(live.live_status(_stream(spark, source_dir, max_files)), f"{root}/out",
-                          f"{root}/checkpoint")
-    live.run_until_done(q)
-    return spark.read.parquet(f"{root}/out")
+    return _run_stream(spark, "live_status", source_dir, max_files, root)
 
 
 def running_summary(spark: SparkSession, source_dir: str, max_files: int | None = None,
                     root: str | None = None) -> DataFrame:
     """Keep the whole-run summary up to date over the sample stream; returns the latest result."""
-    root = root or work_dir(spark, "running_summary")
-    q = live.start_complete(live.running_summary(_stream(spark, source_dir, max_files)), f"{root}/out",
-                            f"{root}/checkpoint")
-    live.run_until_done(q)
-    return spark.read.parquet(f"{root}/out")
+    return _run_stream(spark, "running_summary", source_dir, max_files, root)
 
 
 def progress_windows(spark: SparkSession, source_dir: str, max_files: int | None = None,
                      root: str | None = None) -> DataFrame:
     """Ten-second progress windows per run over the sample stream; returns the latest result."""
-    root = root or work_dir(spark, "progress_windows")
-    q = live.start_complete(live.progress_windows(_stream(spark, source_dir, max_files)), f"{root}/out",
-                            f"{root}/checkpoint")
-    live.run_until_done(q)
-    return spark.read.parquet(f"{root}/out")
+    return _run_stream(spark, "progress_windows", source_dir, max_files, root)
 
 
 def threshold_alerts_stream(spark: SparkSession, source_dir: str, max_files: int | None = None,
                             root: str | None = None) -> DataFrame:
     """Alerts over the sample stream, appended as samples arrive; returns the appended rows."""
-    root = root or work_dir(spark, "threshold_alerts")
-    q = live.start_append(live.alert_stream(_stream(spark, source_dir, max_files)), f"{root}/out",
-                          f"{root}/checkpoint")
-    live.run_until_done(q)
-    return spark.read.parquet(f"{root}/out")
+    return _run_stream(spark, "threshold_alerts", source_dir, max_files, root)
+
+
+def stream_restart_result(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
+    """Stop each streaming job in mid-input, resume it, and total what it produced per run."""
+    streams = F.sum("total_streams")
+    jobs = {
+        "telemetry_stream_ingest": (telemetry_stream_ingest, streams),
+        "live_status": (live_status, streams),
+        "running_summary": (running_summary, F.sum("samples")),
+        "progress_windows": (progress_windows, F.sum("samples")),
+        "threshold_alerts": (threshold_alerts_stream, F.count_if(F.col("level") == "critical")),
+    }
+    runs = spark.read.parquet(source_dir).select("run_id").distinct()
+    found = None
+    for name, (job, total) in jobs.items():
+        root = work_dir(spark, name)
+        live.stop_in_mid_input(_start(spark, name, source_dir, max_files, root))
+        rows = job(spark, source_dir, max_files, root=root).groupBy("run_id").agg(
+            F.count(F.lit(1)).alias("rows"), total.alias("total"))
+        part = runs.join(rows, "run_id", "left").select(
+            "run_id", F.lit(name).alias("query"), *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "total")])
+        found = part if found is None else found.unionByName(part)
+    return found
