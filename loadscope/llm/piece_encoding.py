@@ -32,6 +32,8 @@ MODEL_NAME = "piece_bpe_32k.model"
 CHUNKS = re.compile(" *[^ ]+| +")
 CACHED_CHUNKS = 350_000
 FITTING_PIECES = 300_000
+#: Score of a merge that no piece allows.
+NEVER = float("-inf")
 
 
 class Known(dict):
@@ -65,6 +67,7 @@ class PieceEncoder:
         # Pieces are kept with plain spaces, like the texts.
         self.id = {model.id_to_piece(i).replace(SPACE, " "): i for i in plain}
         self.score = {piece: model.get_score(i) for piece, i in self.id.items()}
+        self.coded = {piece: array("i", [i]).tobytes() for piece, i in self.id.items()}
         self.end = array("i", [model.eos_id()]).tobytes()
         self.byte = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.bytes_of = [model.id_to_piece(i).replace(SPACE, " ").encode() for i in range(size)]
@@ -75,8 +78,12 @@ class PieceEncoder:
             self.bytes_of[i] = bytes([b])
         self.joined = {pair for piece in self.id for pair in map(add, piece, piece[1:])}
         self.longest = ahocorasick.Automaton()
+        #: Of each piece's states the score of the next merge, the first part and the last.
+        self.edges: dict[str, list[tuple[float, str, str]]] = {}
         for piece in self.id:
-            if len(piece) > 1 and self.merged(piece) == [piece]:
+            states = self.states(piece)
+            self.edges[piece] = [(score, parts[0], parts[-1]) for score, parts in states]
+            if len(piece) > 1 and states[-1][1] == [piece]:
                 self.longest.add_word(piece, len(piece) - 1)
         self.longest.make_automaton()
         #: The next longest piece that each piece begins with, or nothing.
@@ -85,20 +92,39 @@ class PieceEncoder:
         self.fits: dict[tuple[str, str], str] = {}
         self.known = Known(self.chunk_ids)
 
-    def merged(self, text: str) -> list[str]:
-        """Pieces of a short text by its definition: join the best-scored pair, the leftmost first, until none is left."""
-        parts = list(text)
+    def states(self, text: str) -> list[tuple[float, list[str]]]:
+        """Every state of a short text while it is merged, each with the score of the merge that comes next.
+
+        By the model's definition the best-scored pair is joined first, of equals the leftmost, until none is left.
+        """
+        parts, out = list(text), []
+        while True:
+            score, at = max(((self.score.get(a + b, NEVER), -i) for i, (a, b) in enumerate(zip(parts, parts[1:]))),
+                            default=(NEVER, 0))
+            out.append((score, parts))
+            if score == NEVER:
+                return out
+            parts = [*parts[:-at], parts[-at] + parts[1 - at], *parts[2 - at:]]
+
+    def apart(self, before: str, piece: str) -> bool:
+        """Whether merging the text of both pieces gives them again: no merge across their border ever comes next."""
+        left, right = iter(self.edges[before]), iter(self.edges[piece])
+        next_left, _, last = next(left)
+        next_right, first, _ = next(right)
         while True:
-            best = max(((self.score[a + b], -i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.score),
-                       default=None)
-            if best is None:
-                return parts
-            i = -best[1]
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            across = self.score.get(last + first, NEVER)
+            if across > next_left and across >= next_right:
+                return False
+            if next_left >= next_right:
+                if next_left == NEVER:
+                    return True
+                next_left, _, last = next(left)
+            else:
+                next_right, first, _ = next(right)
 
     def fitting(self, before: str, piece: str) -> str:
         """The longest piece that ``piece`` begins with and that may follow ``before``: merging both gives them again."""
-        while piece and before and self.merged(before + piece) != [before, piece]:
+        while piece and before and not self.apart(before, piece):
             piece = self.shorter[piece]
         return piece
 
@@ -155,8 +181,8 @@ class PieceEncoder:
         cuts = [i for i, pair in enumerate(map(add, chunk, chunk[1:]), 1) if pair not in self.joined]
         if cuts:
             return b"".join(self.known[chunk[a:b]] for a, b in zip([0, *cuts], [*cuts, len(chunk)]))
-        return array("i", [i for p in self.split(chunk) for i in (
-            (self.id[p],) if p in self.id else [self.byte[b] for b in p.encode()])]).tobytes()
+        return b"".join([self.coded.get(p) or array("i", [self.byte[b] for b in p.encode()]).tobytes()
+                         for p in self.split(chunk)])
 
     def decode(self, ids: Iterable[int]) -> str:
         """Text of ``ids``, without the space that encoding puts first."""
