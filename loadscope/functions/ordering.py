@@ -37,35 +37,3 @@ def blocked_position(df: DataFrame, keys: list[str], order_col: str, name: str,
         .withColumn(name, (F.col("_off") + F.row_number().over(inner) - 1).cast("bigint"))
         .drop("_blk", "_off")
     )
-
-
-def blocked_exclusive_sum(df: DataFrame, keys: list[str], order_col: str, value_col: str, name: str,
-                          block: int = DEFAULT_BLOCK) -> DataFrame:
-    """Add ``name``: the sum of ``value_col`` over rows strictly before this one in ``order_col`` order."""
-    d = df.withColumn("_blk", _block(order_col, block))
-    sums = d.groupBy(*keys, "_blk").agg(F.sum(value_col).alias("_s"))
-    before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select(*keys, "_blk", F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_off"))
-    inner = Window.partitionBy(*keys, "_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        d.join(offsets, [*keys, "_blk"])
-        .withColumn(name, (F.col("_off") + F.coalesce(F.sum(value_col).over(inner), F.lit(0))).cast("bigint"))
-        .drop("_blk", "_off")
-    )
-
-
-def blocked_last_known(df: DataFrame, keys: list[str], order_col: str, value_col: str, name: str,
-                       block: int = DEFAULT_BLOCK) -> DataFrame:
-    """Add ``name``: the value of ``value_col`` at the nearest row at or before this one where it is not NULL."""
-    d = df.withColumn("_blk", _block(order_col, block))
-    per_block = d.groupBy(*keys, "_blk").agg(
-        F.max_by(F.col(value_col), F.when(F.col(value_col).isNotNull(), F.col(order_col))).alias("_last")
-    )
-    before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_block.select(*keys, "_blk", F.last("_last", ignorenulls=True).over(before).alias("_prior"))
-    inner = Window.partitionBy(*keys, "_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        d.join(carry, [*keys, "_blk"])
-        .withColumn(name, F.coalesce(F.last(value_col, ignorenulls=True).over(inner), F.col("_prior")))
-        .drop("_blk", "_prior")
-    )

@@ -97,13 +97,10 @@ def telemetry_export_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write one header CSV folder per run and return the exported rows read back."""
     target = work_dir(spark, "telemetry_export_csv")
     files.write_telemetry_csv(Tables(spark, base_dir).telemetry, target)
-    back = files.read_telemetry_csv(spark, [target])
-    la = spark.read.option("header", True).option("recursiveFileLookup", True).csv(target) \
-        .select(F.col("run_id").cast("bigint"), F.col("sample_seq").cast("bigint"), "load_average",
-                *[F.col(c).cast("bigint") for c in ("nvenc1_load", "nvenc2_load", "total_concurrent_streams",
-                                                    "ffmpeg_process_count", "compute_process_count")])
-    return back.select("run_id", "sample_seq", "ts", "gpu_util_pct", "vram_used_mb", "temp_c", "power_w") \
-        .join(la, SAMPLE_KEY)
+    kept = ("run_id", "sample_seq", "ts", "gpu_util_pct", "vram_used_mb", "temp_c", "power_w")
+    added = ("nvenc1_load", "nvenc2_load", "total_concurrent_streams", "ffmpeg_process_count", "compute_process_count")
+    return files.read_telemetry_csv(spark, [target], {
+        **{c: files.FLAT_TYPES[c] for c in kept}, "load_average": "string", **dict.fromkeys(added, "bigint")})
 
 
 def telemetry_export_json(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -117,7 +114,10 @@ def telemetry_export_json(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def import_monitor_exports(spark: SparkSession, csv_paths: list[str], json_paths: list[str],
                            table: str | None = None) -> DataFrame:
-    """Load monitor CSV and JSON exports into the clean telemetry table (partitioned by run)."""
+    """Load monitor CSV and JSON exports into the clean telemetry table (partitioned by run).
+
+    The parsed samples are stored first, as the clean table needs them more than once.
+    """
     parts = []
     if csv_paths:
         parts.append(files.read_telemetry_csv(spark, csv_paths))
@@ -126,10 +126,10 @@ def import_monitor_exports(spark: SparkSession, csv_paths: list[str], json_paths
     raw = parts[0]
     for p in parts[1:]:
         raw = raw.unionByName(p, allowMissingColumns=True)
-    clean = tel.telemetry_import(raw)
+    clean = tel.telemetry_import(_written(spark, raw, "parsed_samples"))
     if table is None:
         return clean
-    clean.write.mode("overwrite").partitionBy("run_id").parquet(table)
+    clean.repartition("run_id", files.export_part()).write.mode("overwrite").partitionBy("run_id").parquet(table)
     stored = spark.read.parquet(table).withColumn("run_id", F.col("run_id").cast("bigint"))
     return stored.select(*tel.IMPORT_COLUMNS)
 

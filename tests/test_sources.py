@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from loadscope.plans import jobs
@@ -29,6 +30,24 @@ def test_csv_exports_bind_by_name_and_zero_absent_columns(spark, tmp_path):
     assert got[2].ts == dt.datetime(2026, 3, 1, 12, 0, 1, 500000)
 
 
+def test_csv_headers_are_read_whole_and_lines_parsed_in_one_scan(spark, tmp_path):
+    # Made-up monitor versions: one with a header of 80 KB, one with a quoted cell, and an empty file.
+    wide = ",".join(f"{'extra_' * 15}{i}" for i in range(900))
+    (tmp_path / "wide.csv").write_text(f"run_id,sample_seq,{wide},gpu_util_pct\n1,1,{',' * 899},77\n")
+    (tmp_path / "quoted.csv").write_text('gpu_name,run_id,sample_seq,gpu_util_pct\n"K90, \\"rev\\" 2",2,1,\n\n')
+    (tmp_path / "empty.csv").write_text("")
+    df = files.read_telemetry_csv(spark, [str(tmp_path)])
+    assert df._jdf.queryExecution().executedPlan().toString().count("FileScan text") == 1
+    got = {r.run_id: (r.gpu_name, r.gpu_util_pct, r.temp_c) for r in df.collect()}
+    assert got == {1: (None, 77.0, 0), 2: ('K90, "rev" 2', None, 0)}
+
+
+def test_csv_without_key_columns_raises_an_error(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("gpu_util_pct,temp_c\n40,70\n")
+    with pytest.raises(ValueError, match="a.csv has no run_id"):
+        files.read_telemetry_csv(spark, [str(tmp_path)])
+
+
 def test_encoder_logs_split_on_bare_carriage_return(spark, tmp_path):
     folder = tmp_path / "run_id=5"
     folder.mkdir()
