@@ -546,6 +546,56 @@ def threshold_alerts_stream(spark: SparkSession, source_dir: str, max_files: int
     return _run_stream(spark, "threshold_alerts", source_dir, max_files, root)
 
 
+def live_monitor(spark: SparkSession, source_dir: str, max_files: int | None = None, duration_s: float | None = None,
+                 root: str | None = None) -> DataFrame:
+    """Watch samples as they arrive; when the watch ends, write CSV, JSON and summary files and return the summary.
+
+    Meanwhile status lines and progress windows are kept below ``root``.
+    Without a duration the watch takes what is there and ends; an interrupted
+    watch writes its files too, over the samples recorded until then.
+    """
+    root = root or work_dir(spark, "live_monitor")
+    samples = _stream(spark, source_dir, max_files)
+    recorded = f"{root}/samples"
+    # A watch that ends before its first sample still has a table to report on.
+    spark.createDataFrame([], samples.schema).write.mode("ignore").parquet(recorded)
+    often, seldom = (None, None) if duration_s is None else (1.0, 10.0)
+    watch = [live.start_append(samples, recorded, f"{root}/checkpoint", often)]
+    try:
+        watch.append(_start(spark, "live_status", source_dir, max_files, f"{root}/live_status", often))
+        watch.append(_start(spark, "progress_windows", source_dir, max_files, f"{root}/progress_windows", seldom))
+        live.run_until_done(watch[0], duration_s)
+        if duration_s is None:
+            for query in watch[1:]:
+                query.awaitTermination()
+    finally:
+        for query in watch:
+            query.stop()
+        report = _monitor_files(spark, spark.read.schema(samples.schema).parquet(recorded), root)
+    return report
+
+
+def _monitor_files(spark: SparkSession, samples: DataFrame, root: str) -> DataFrame:
+    """Write the recorded samples as CSV and JSON, and per run a summary that counts what was written."""
+    files.write_telemetry_csv(samples, f"{root}/csv")
+    files.write_telemetry_json(samples, f"{root}/json")
+    keys = {"run_id": "bigint", "sample_seq": "bigint"}
+    counted = {
+        "status_rows": live.live_status(samples),
+        "windows": live.progress_windows(samples),
+        "csv_rows": files.read_telemetry_csv(spark, [f"{root}/csv"], keys),
+        "json_rows": files.read_telemetry_json(spark, [f"{root}/json"], samples.select(*keys).schema),
+    }
+    summary = live.running_summary(samples)
+    for name, rows in counted.items():
+        summary = summary.join(rows.groupBy("run_id").agg(F.count(F.lit(1)).alias(name)), "run_id", "left")
+    summary = summary.select(
+        "run_id", "status_rows", "samples", "windows", "csv_rows", "json_rows", "util_mean", "high_util_ratio",
+        "vram_max_mb", "streams_mean", "streams_max", "both_loaded_ratio", "temp_max", "power_mean", "final_output_mb")
+    summary.write.mode("overwrite").json(f"{root}/summary")
+    return spark.read.schema(summary.schema).json(f"{root}/summary")
+
+
 def stream_restart_result(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
     """Stop each streaming job in mid-input, resume it, and total what it produced per run."""
     streams = F.sum("total_streams")

@@ -65,3 +65,17 @@ def test_alerts_stream_equals_batch(spark, tmp_path):
     want = tel.threshold_alerts(spark.read.parquet(landing))
     assert sorted(got.collect()) == sorted(want.collect())
     assert got.where(F.col("metric") == "cpu").count() == 39
+
+
+def test_live_monitor_leaves_files_that_hold_every_sample(spark, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "watch")
+    rows = [_sample(r, s) for r in (1, 2) for s in range(1, 20)]
+    (spark.createDataFrame(rows + rows[:4], SCHEMA).withColumns({
+        "load_average": F.array(F.lit(1.5)), "processes": F.array(F.lit(7)), "compute_apps": F.array(F.lit(7))})
+     .repartition(3).write.parquet(landing))
+    got = {r.run_id: r for r in jobs.live_monitor(spark, landing, max_files=2, root=root).collect()}
+    assert {run: (r.status_rows, r.samples, r.csv_rows, r.json_rows) for run, r in got.items()} == {
+        1: (23, 19, 19, 19), 2: (19, 19, 19, 19)}
+    # Samples of run 1 come every two seconds, from 12:00:03 to 12:00:39.
+    assert (got[1].windows, got[1].streams_max, got[1].temp_max, got[1].final_output_mb) == (4, 4, 89, 28.5)
+    assert spark.read.parquet(f"{root}/live_status/out").count() == len(rows) + 4
