@@ -26,10 +26,7 @@ audit AS (
            CASE WHEN c.expected <> 0 THEN CAST((coalesce(o.ok, 0) * 100) // c.expected AS BIGINT) END AS rate_pct
     FROM cfg c LEFT JOIN owned o USING (run_id)
 ),
-out_bytes AS (
-    SELECT run_id, sum(CASE WHEN NOT is_dir AND starts_with(path, 'output/') THEN size_bytes ELSE 0 END) AS bytes
-    FROM output_files GROUP BY run_id
-), speed_tokens AS (
+speed_tokens AS (
     SELECT run_id, encoder_id, unnest(regexp_extract_all(line, 'speed=\s*([0-9.]+)x', 1)) AS tok
     FROM log_lines
 ),
@@ -50,25 +47,6 @@ speed AS (
            CAST(coalesce(a.bad, 0) AS BIGINT) AS bad_tokens
     FROM log_keys k LEFT JOIN speed_agg a USING (run_id, encoder_id)
 ),
-drops AS (
-    SELECT run_id, encoder_id,
-           CAST(coalesce(max(list_max(list_transform(regexp_extract_all(line, 'drop=\s*([0-9]+)', 1),
-                                                     lambda x: TRY_CAST(x AS BIGINT)))), 0) AS BIGINT) AS drop_max
-    FROM log_lines GROUP BY run_id, encoder_id
-),
-health AS (
-    SELECT l.run_id, l.encoder_id,
-           bool_or(contains(lower(l.line), 'error') OR contains(lower(l.line), 'failed')) AS has_errors,
-           CAST(sum((length(lower(l.line)) - length(replace(lower(l.line), 'warning', ''))) // 7) AS BIGINT)
-               AS warnings
-    FROM log_lines l GROUP BY l.run_id, l.encoder_id
-),
-log_sizes AS (
-    SELECT run_id, CAST(regexp_extract(path, '^logs/nvenc([0-9]+)_process\.log$', 1) AS BIGINT) AS encoder_id,
-           max(size_bytes) AS size_bytes
-    FROM output_files WHERE NOT is_dir AND regexp_matches(path, '^logs/nvenc([0-9]+)_process\.log$')
-    GROUP BY ALL
-),
 tel AS (
     SELECT run_id, max(vram_used_mb) AS vram, max(temp_c) AS temp, sum(enc1_load) AS e1,
            sum(enc1_load + enc2_load) AS both_loads

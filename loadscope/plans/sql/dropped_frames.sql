@@ -1,41 +1,7 @@
-WITH speed_tokens AS (
-    SELECT run_id, encoder_id, unnest(regexp_extract_all(line, 'speed=\s*([0-9.]+)x', 1)) AS tok
-    FROM log_lines
-),
-speed_valid AS (
-    SELECT run_id, encoder_id,
-           CASE WHEN regexp_matches(tok, '^([0-9]+\.?[0-9]*|\.[0-9]+)$') THEN CAST(tok AS DOUBLE) END AS v, tok
-    FROM speed_tokens
-),
-speed_agg AS (
-    SELECT run_id, encoder_id, count(v) AS n, avg(v) AS mean, max(v) AS mx, min(v) AS mn,
-           count_if(v IS NULL) AS bad
-    FROM speed_valid GROUP BY run_id, encoder_id
-),
-log_keys AS (SELECT DISTINCT run_id, encoder_id FROM log_lines),
-speed AS (
-    SELECT k.run_id, k.encoder_id, CAST(coalesce(a.n, 0) AS BIGINT) AS speed_n,
-           coalesce(a.mean, 0.0) AS speed_mean, coalesce(a.mx, 0.0) AS speed_max, coalesce(a.mn, 0.0) AS speed_min,
-           CAST(coalesce(a.bad, 0) AS BIGINT) AS bad_tokens
-    FROM log_keys k LEFT JOIN speed_agg a USING (run_id, encoder_id)
-),
-drops AS (
+WITH drops AS (
     SELECT run_id, encoder_id,
            CAST(coalesce(max(list_max(list_transform(regexp_extract_all(line, 'drop=\s*([0-9]+)', 1),
                                                      lambda x: TRY_CAST(x AS BIGINT)))), 0) AS BIGINT) AS drop_max
     FROM log_lines GROUP BY run_id, encoder_id
-),
-health AS (
-    SELECT l.run_id, l.encoder_id,
-           bool_or(contains(lower(l.line), 'error') OR contains(lower(l.line), 'failed')) AS has_errors,
-           CAST(sum((length(lower(l.line)) - length(replace(lower(l.line), 'warning', ''))) // 7) AS BIGINT)
-               AS warnings
-    FROM log_lines l GROUP BY l.run_id, l.encoder_id
-),
-log_sizes AS (
-    SELECT run_id, CAST(regexp_extract(path, '^logs/nvenc([0-9]+)_process\.log$', 1) AS BIGINT) AS encoder_id,
-           max(size_bytes) AS size_bytes
-    FROM output_files WHERE NOT is_dir AND regexp_matches(path, '^logs/nvenc([0-9]+)_process\.log$')
-    GROUP BY ALL
 )
 SELECT run_id, encoder_id, drop_max FROM drops

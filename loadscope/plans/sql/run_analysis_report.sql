@@ -69,7 +69,8 @@ graded AS (
            CASE WHEN total_score >= 90 THEN 'A+' WHEN total_score >= 80 THEN 'A' WHEN total_score >= 70 THEN 'B+'
                 WHEN total_score >= 60 THEN 'B' WHEN total_score >= 50 THEN 'C' ELSE 'D' END AS grade
     FROM grades
-), speed_tokens AS (
+),
+speed_tokens AS (
     SELECT run_id, encoder_id, unnest(regexp_extract_all(line, 'speed=\s*([0-9.]+)x', 1)) AS tok
     FROM log_lines
 ),
@@ -103,12 +104,6 @@ health AS (
                AS warnings
     FROM log_lines l GROUP BY l.run_id, l.encoder_id
 ),
-log_sizes AS (
-    SELECT run_id, CAST(regexp_extract(path, '^logs/nvenc([0-9]+)_process\.log$', 1) AS BIGINT) AS encoder_id,
-           max(size_bytes) AS size_bytes
-    FROM output_files WHERE NOT is_dir AND regexp_matches(path, '^logs/nvenc([0-9]+)_process\.log$')
-    GROUP BY ALL
-),
 tel AS (
     SELECT run_id, count(*) AS samples, avg(gpu_util_pct) AS util_mean, max(gpu_util_pct) AS util_max,
            min(gpu_util_pct) AS util_min, stddev_samp(gpu_util_pct) AS util_std,

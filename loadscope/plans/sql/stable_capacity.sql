@@ -26,10 +26,6 @@ audit AS (
            CASE WHEN c.expected <> 0 THEN CAST((coalesce(o.ok, 0) * 100) // c.expected AS BIGINT) END AS rate_pct
     FROM cfg c LEFT JOIN owned o USING (run_id)
 ),
-out_bytes AS (
-    SELECT run_id, sum(CASE WHEN NOT is_dir AND starts_with(path, 'output/') THEN size_bytes ELSE 0 END) AS bytes
-    FROM output_files GROUP BY run_id
-),
 lv AS (
     SELECT host_id, expected, min(rate_pct) AS level_rate FROM audit WHERE rate_pct IS NOT NULL
     GROUP BY host_id, expected
