@@ -4,6 +4,8 @@ Every string of ``length`` bytes belongs to the anchor at its least-hashed gram,
 so equal strings share an anchor at the same place.  Strings around an anchor
 that all contain one core are handled together: passages with equal cores meet
 in one index, where only what stands left and right of the core is compared.
+Cores with too many different passages for an index have their strings counted
+one by one.
 
 The index sorts all suffixes of its passages and keeps the transform's run ends.
 Inside a run, the longest match of a suffix is one shorter than that of the
@@ -18,7 +20,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -149,6 +150,19 @@ def packed(text: str = "_text") -> F.Column:
     return of(F.col(text))
 
 
+def packed_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compressed texts, given as (text_id, text); of equal texts in a task only the first."""
+    seen: set[int] = set()
+    for batch in batches:
+        ids, data = [], []
+        for number, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
+            if number not in seen:
+                seen.add(number)
+                ids.append(number)
+                data.append(zstandard.compress(text.as_py() or b"", 3))
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(data, pa.binary())], ["text_id", "data"])
+
+
 PLACES = "text_id bigint, key bigint, passage bigint, first int, last int, core int"
 
 
@@ -172,12 +186,12 @@ def places(length: int, span: int):
     return rows
 
 
-SURROUNDINGS = "key bigint, passage bigint, part bigint, before binary, after binary"
-#: Groups with more passages than this are split by where their strings start.
+SURROUNDINGS = "key bigint, passage bigint, before binary, after binary"
+#: Cores with more different passages than this get no index.
 GROUP_PASSAGES = 2048
 
 
-def surroundings(length: int, span: int, group_passages: int):
+def surroundings(length: int, span: int):
     """What stands before and after the core of each wanted passage of a text, given as (data, wanted)."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,17 +200,7 @@ def surroundings(length: int, span: int, group_passages: int):
                 text = zstandard.decompress(data.as_py())
                 for w in wanted.as_py():
                     core, after = w["core"], w["core"] - span + 1 + length
-                    parts = min(1 << (w["n"] // group_passages).bit_length(), span)
-                    for p in range(parts):
-                        # Strings that start near to far bytes before the core share a longer core of their own.
-                        near, far = span * p // parts, span * (p + 1) // parts - 1
-                        left = text[max(core - far, w["first"]):core]
-                        right = text[after:min(after + span - 1 - near, w["last"] + length)]
-                        if len(left) < near or len(right) < span - 1 - far:
-                            continue  # none of this passage's strings starts there
-                        shared = left[len(left) - near:] + b"\0" + right[:span - 1 - far]
-                        part = hash_of(shared, p) if parts > 1 else 0
-                        out.append((w["key"], w["passage"], part, left, right))
+                    out.append((w["key"], w["passage"], text[w["first"]:core], text[after:w["last"] + length]))
                 if len(out) > 20_000:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, t) for c, t in zip(zip(*out), KINDS)], NAMES)
@@ -206,12 +210,36 @@ def surroundings(length: int, span: int, group_passages: int):
     return rows
 
 
-KINDS = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
-NAMES = ("key", "passage", "part", "before", "after")
+KINDS = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
+NAMES = ("key", "passage", "before", "after")
 
 
-def hash_of(data: bytes, part: int) -> int:
-    return xxhash.xxh64_intdigest(data, part) >> 1
+def single_strings(length: int):
+    """Hash of each string of the wanted passages of a text, given as (data, wanted), and its distance from the core."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for data, wanted in zip(batch.column(0), batch.column(1)):
+                hashes = Hashes(np.frombuffer(zstandard.decompress(data.as_py()), np.uint8))
+                key, passage, first, last, core = (
+                    np.array([w[c] for w in wanted.as_py()], np.int64) for c in ("key", "passage", "first", "last", "core"))
+                n = last - first + 1
+                start = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(key, n)), pa.array(np.repeat(passage, n)),
+                     pa.array((np.repeat(core, n) - start).astype(np.int32)),
+                     pa.array(hashes.of(start, start + length).view(np.int64))], ["key", "passage", "distance", "string"])
+    return rows
+
+
+def counted_repeats(strings: DataFrame) -> DataFrame:
+    """Ranges of distances from the core whose strings also stand in another passage."""
+    often = strings.groupBy("string").agg(F.min("passage").alias("a"), F.max("passage").alias("b")).where("a != b")
+    # Ranges begin and end where the next distance is missing.
+    edges = lambda step: F.array_sort(F.array_except("at", F.transform("at", lambda d: d + step)))
+    return (strings.join(often.select("string"), "string", "left_semi").groupBy("key", "passage")
+            .agg(F.collect_set("distance").alias("at"))
+            .select("key", "passage", F.explode(F.arrays_zip(edges(-1).alias("far"), edges(1).alias("near"))).alias("range"))
+            .select("key", "passage", "range.far", "range.near"))
 
 
 def repeats(span: int):
@@ -232,16 +260,15 @@ def repeats(span: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups, group, last, size = [], {}, None, 0
         for batch in batches:
-            for key, part, passage, before, after in zip(*(batch.column(c).to_pylist() for c in (
-                    "key", "part", "passage", "before", "after"))):
-                if (key, part) != last:
+            for key, passage, before, after in zip(*(batch.column(c).to_pylist() for c in NAMES)):
+                if key != last:
                     if len(group) > 1:
                         groups.append(list(group.values()))
                         size += sum(len(b) + len(a) + 2 for *_, b, a in groups[-1])
                     if size > INDEX_SYMBOLS:
                         yield search(groups)
                         groups, size = [], 0
-                    group, last = {}, (key, part)
+                    group, last = {}, key
                 group[passage] = key, passage, before, after
         if len(group) > 1:
             groups.append(list(group.values()))
@@ -292,13 +319,24 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.count(F.lit(1)).alias("copies"), F.max("n").alias("n"),
         F.min(F.struct("text_id", "first", "last", "core")).alias("at"))
     mixed = stored(mixed, "mixed_passages")
-    wanted = mixed.groupBy(F.col("at.text_id").alias("text_id")).agg(F.collect_list(F.struct(
-        "key", "passage", "n", F.col("at.first").alias("first"), F.col("at.last").alias("last"),
-        F.col("at.core").alias("core"))).alias("wanted"))
-    data = texts.select("doc_id", "text_id", packed().alias("data"))
-    searched = (data.join(wanted, "text_id").select("data", "wanted").mapInArrow(surroundings(length, span, group_passages), SURROUNDINGS)
-                .repartition("key", "part").sortWithinPartitions("key", "part")
+    large = stored(mixed.where(F.col("n") > group_passages).groupBy("key").agg(F.count(F.lit(1)).alias("passages"))
+                   .where(F.col("passages") > group_passages).select("key"), "large_cores")
+    once = texts.select("text_id", "_text").mapInArrow(packed_once, "text_id bigint, data binary")
+
+    def with_texts(chosen: DataFrame) -> DataFrame:
+        wanted = chosen.groupBy(F.col("at.text_id").alias("text_id")).agg(F.collect_list(F.struct(
+            "key", "passage", F.col("at.first").alias("first"), F.col("at.last").alias("last"),
+            F.col("at.core").alias("core"))).alias("wanted"))
+        return once.join(wanted, "text_id").select("data", "wanted")
+
+    searched = (with_texts(mixed.join(large, "key", "left_anti")).mapInArrow(surroundings(length, span), SURROUNDINGS)
+                .repartition("key").sortWithinPartitions("key")
                 .mapInArrow(repeats(span), "key bigint, passage bigint, far int, near int"))
+    if not large.isEmpty():
+        strings = with_texts(mixed.join(large, "key", "left_semi")).mapInArrow(
+            single_strings(length), "key bigint, passage bigint, distance int, string bigint")
+        searched = searched.union(counted_repeats(stored(strings, "single_strings")))
+    data = texts.select("doc_id", "text_id", packed().alias("data"))
     whole = marked.where("NOT mixed").select("text_id", "first", "last")
     copied = marked.join(mixed.where("copies > 1").select("key", "passage"), ["key", "passage"]).select(
         "text_id", "first", "last")

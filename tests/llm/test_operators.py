@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pytest
@@ -53,19 +54,46 @@ def test_near_copies_share_the_smallest_id(docs):
     assert got[7] == got[8] == 7
 
 
-def test_repeats_equal_brute_force(docs):
-    length, rows = 40, docs.select("doc_id", "text").collect()
+def without_repeats(docs, length):
+    """What stays of each document, found by counting all of its strings."""
+    rows = docs.select("doc_id", "text").collect()
     data = [(r.text or "").encode() for r in rows]
     often = Counter(d[i:i + length] for d in data for i in range(len(d) - length + 1))
     want = Counter()
     for row, d in zip(rows, data):
         gone = {i + k for i in range(len(d) - length + 1) if often[d[i:i + length]] > 1 for k in range(length)}
         want[row.doc_id, bytes(b for i, b in enumerate(d) if i not in gone)] += 1
+    return want
+
+
+def test_repeats_equal_brute_force(docs):
+    want = without_repeats(docs, 40)
     for group_passages in (2048, 1):
-        got = repeated_text.remove_repeats(docs, length=length, span=16, group_passages=group_passages).collect()
+        got = repeated_text.remove_repeats(docs, length=40, span=16, group_passages=group_passages).collect()
         assert Counter((r.doc_id, bytes(r.kept)) for r in got) == want
 
 
+def test_a_notice_in_many_texts_stays_out_of_the_index(spark, monkeypatch):
+    r = random.Random(2)
+    other = lambda: "".join(r.choice("abcdefghij ") for _ in range(60))
+    notice = other()[:44]
+    docs = spark.createDataFrame([(i, other() + notice + other()) for i in range(90)], "doc_id int, text string")
+    repeats = repeated_text.repeats
+
+    def small_groups(span):
+        def rows(batches):
+            batches = list(batches)
+            sizes = Counter(key for batch in batches for key in batch.column("key").to_pylist())
+            assert max(sizes.values(), default=0) <= 20
+            yield from repeats(span)(iter(batches))
+        return rows
+
+    monkeypatch.setattr(repeated_text, "repeats", small_groups)
+    got = repeated_text.remove_repeats(docs, length=40, span=16, group_passages=20).collect()
+    assert Counter((r.doc_id, bytes(r.kept)) for r in got) == without_repeats(docs, 40)
+    assert min(r.n_removed for r in got) >= 44
+
+
 def test_slots_have_no_gaps(docs):
     rows = sharding.shard_documents(docs, 3).collect()
     for shard in {r.shard for r in rows}:
