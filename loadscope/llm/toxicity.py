@@ -3,15 +3,18 @@
 Writers hide words by look-alike digits and signs, by spaces between letters and
 by repeated letters.  A disguised word is read as a lattice of the letters that
 each sign may stand for; the likeliest path under a character model of the whole
-corpus restores it.  Words and stems that labelled texts prove telling then score
+corpus restores it, with word breaks where letters are set apart.  Words and stems that labelled texts prove telling then score
 the restored text.
 """
 
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from math import prod
+from unicodedata import normalize
 from zlib import crc32
 
 import numpy as np
@@ -24,23 +27,41 @@ from loadscope.llm.columns import pieces, stored, strings
 #: The letters that a digit or sign may stand for.
 LOOKS_LIKE = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "bg", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "*": "aeiou"}
-LETTERS = "abcdefghijklmnopqrstuvwxyz"
 ORDER = 4
-SIZE = len(LETTERS) + 1
+#: Numbers of the letter model: 0 for gaps, 1 to 26 for Latin letters with or without accents, the rest for other letters.
+SIZE = 32
+
+
+@lru_cache(1)
+def letter_numbers() -> np.ndarray:
+    """Number of each code point in the letter model."""
+    out = np.zeros(sys.maxunicode + 1, np.uint8)
+    for m in WORDS.finditer("".join(map(chr, range(sys.maxunicode + 1)))):
+        for code, c in enumerate(m[0], m.start()):
+            plain = ord(normalize("NFD", c.lower())[0]) - 96
+            out[code] = plain if 0 < plain < 27 else 27 + code % (SIZE - 27)
+    return out
+
+
+WORDS = re.compile(r"[^\W\d_]+")
+#: All letters, as ranges for character classes.
+LETTERS = "".join(f"{m[0][0]}-{m[0][-1]}" for m in WORDS.finditer("".join(map(chr, range(sys.maxunicode + 1)))))
 SMOOTHING = 5.0
 
 #: Disguises, each after what a text needs for it: look-alike signs within words, letters set apart one by one, and
 #: letters repeated three times or more.
 DISGUISES = (
     (re.compile(r"[0-9@$!|+*]"), re.compile(
-        r"(?<![^\s(\"'.,;:])(?=[^\s]*[a-z])(?:[a-z]+[0-9@$!|+*]|[0-9@$!|+]+[a-z])[a-z0-9@$!|+*]{1,30}(?<![!|+*])"
-        r"(?![^\s)\"'.,;:!?])")),
-    (re.compile(r"."), re.compile(r"(?<![\w@$])(?:[a-z0-9@$!][ ._*-]){2,30}[a-z0-9@$](?![\w@$])")),
-    (re.compile(r"([a-z])\1\1"), re.compile(r"(?<!\w)[a-z]*?([a-z])\1\1[a-z]*(?!\w)")),
+        rf"(?<![^\s(\"'.,;:])(?=[^\s]*[{LETTERS}])(?:[{LETTERS}]+[0-9@$!|+*]|[0-9@$!|+]+[{LETTERS}])"
+        rf"[{LETTERS}0-9@$!|+*]{{1,30}}(?<![!|+*])(?![^\s)\"'.,;:!?])")),
+    (re.compile(r"."), re.compile(rf"(?<![\w@$])(?:[{LETTERS}0-9@$!][ ._*-]){{2,}}[{LETTERS}0-9@$](?![\w@$])")),
+    (re.compile(r"([^\W\d_])\1\1"), re.compile(r"(?<!\w)[^\W\d_]*?([^\W\d_])\1\1[^\W\d_]*(?!\w)")),
 )
-WORDS = re.compile(r"[^\W\d_]+")
+#: A sign, its repetitions and whether letters are set apart after it.
+SIGNS = re.compile(r"([^ ._-])((?:[ ._-]?\1)*)([ ._-]?)")
 STEM_LETTERS = range(3, 9)
-SEPARATORS = str.maketrans("", "", " ._-")
+#: Log odds against one letter behind several equal ones that are set apart.
+MERGED = 6.0
 
 LABELLED_ROWS = 8_000
 VOCABULARY = 2000
@@ -52,14 +73,12 @@ THRESHOLD = 0.7
 
 def letter_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of runs of ORDER letters; anything else counts as a gap between words."""
-    number = np.zeros(256, np.int64)
-    for i, c in enumerate(LETTERS.encode()):
-        number[c] = number[c - 32] = i + 1
+    number = letter_numbers()
     total = np.zeros(SIZE ** ORDER, np.int64)
     for batch in batches:
         texts = list(strings(batch.column(0)))
         for first, last in pieces(texts, 1 << 20):
-            x = number[np.frombuffer(f" {' '.join(texts[first:last])} ".encode("utf-8", "surrogatepass"), np.uint8)]
+            x = number[np.frombuffer(f" {' '.join(texts[first:last])} ".encode("utf-32-le", "surrogatepass"), np.uint32)]
             run = np.zeros(max(len(x) - ORDER + 1, 0), np.int64)
             for k in range(ORDER):
                 run = run * SIZE + x[k:k + len(run)]
@@ -81,26 +100,42 @@ def letter_model(texts: DataFrame) -> np.ndarray:
     return np.log(p).reshape(-1, SIZE).astype(np.float32)
 
 
+def readings(sign: str, more: str, apart: str) -> list[str]:
+    """What a sign with its repetitions may stand for: one letter or two, with word breaks only where the text has gaps."""
+    out = []
+    for c in LOOKS_LIKE.get(sign, sign):
+        out += [c, c + c] if more else [c]
+        if more.strip(sign):
+            out += [f"{c} {c}", f"{c + c} {c}", f"{c} {c + c}"][:1 if more.count(sign) == 1 else 3]
+    return out + [letters + " " for letters in out] if apart else out
+
+
 def restored(span: str, model: np.ndarray) -> str:
-    """The likeliest plain word behind a disguised one."""
-    signs = re.findall(r"(.)(\1*)", span.translate(SEPARATORS))
+    """The likeliest plain words behind a disguised stretch."""
+    number = letter_numbers()
     tail = SIZE ** (ORDER - 2)
-    paths: dict[int, tuple[float, str]] = {0: (0.0, "")}
-    for sign, more in signs:
-        # A repeated sign may stand for one letter or for two.
-        options = [c * k for c in LOOKS_LIKE.get(sign, sign) for k in ((1, 2) if more else (1,))]
-        new: dict[int, tuple[float, str]] = {}
-        for state, (chance, word) in paths.items():
-            for letters in options:
-                at, p = state, chance
-                for c in letters:
-                    i = ord(c) - 96
+    # Each path keeps its last letters and the path before them.
+    paths: dict[int, tuple[float, tuple]] = {0: (0.0, ())}
+    for signs in SIGNS.findall(span):
+        twice_apart = bool(signs[1].strip(signs[0]))
+        options = [(letters, [int(number[ord(c)]) for c in letters], MERGED if twice_apart and len(letters.strip()) == 1 else 0.0)
+                   for letters in readings(*signs)]
+        new: dict[int, tuple[float, tuple]] = {}
+        for state, (chance, path) in paths.items():
+            for letters, numbers, cost in options:
+                at, p = state, chance - cost
+                for i in numbers:
                     p += float(model[at, i])
                     at = at % tail * SIZE + i
                 if at not in new or new[at][0] < p:
-                    new[at] = p, word + letters
+                    new[at] = p, (letters, path)
         paths = new
-    return max((p + float(model[state, 0]), word) for state, (p, word) in paths.items())[1]
+    path = max((p + float(model[state, 0]), state, path) for state, (p, path) in paths.items())[2]
+    out = []
+    while path:
+        letters, path = path
+        out.append(letters)
+    return "".join(reversed(out))
 
 
 class Restorer:

@@ -120,6 +120,16 @@ def test_disguised_insults_are_scored(spark):
     assert min(got[i] for i in (1, 1000, 1001, 1002)) > 0.7 > got[1003]
 
 
+def test_spaced_words_and_accented_letters_are_restored(spark):
+    # The insults are invented words.
+    texts = ["such a snorbit here", "a drébile and a friend", "what a day", "a snorbit or a drébile"] * 30
+    model = toxicity.letter_model(spark.createDataFrame([(t,) for t in texts], "text string"))
+    restorer = toxicity.Restorer(model)
+    for text, words in {"such a s n o r b i t": "such a snorbit", "s n o r b i t d r é b i l e": "snorbit drébile",
+                        "a drébiiile": "a drébile", "dréb1le": "drébile"}.items():
+        assert restorer.text(text) == words
+
+
 def test_pipeline_stages(spark, docs, tmp_path):
     docs = docs.select("doc_id", "text", "lang", "source", "n_chars")
     spark.createDataFrame([(1, "nothing like any document here")], "item_id int, text string").write.parquet(
