@@ -64,7 +64,6 @@ STEM_LETTERS = range(3, 9)
 MERGED = 6.0
 
 LABELLED_ROWS = 8_000
-VOCABULARY = 2000
 LEAST_DOCUMENTS = 3
 #: Log odds beyond which no word of a large vocabulary comes by chance.
 CERTAIN = 20.0
@@ -185,7 +184,7 @@ def stems_of(letters: int) -> Column:
                        lambda w: F.concat(F.substring(w, 1, letters), F.lit("-")))
 
 
-def telling_marks(examples: DataFrame, vocabulary: int = VOCABULARY) -> tuple[float, dict[str, float]]:
+def telling_marks(examples: DataFrame) -> tuple[float, dict[str, float]]:
     """Chance that a text without telling marks is toxic, and each telling mark's own chance.
 
     ``examples`` has columns row, words, label and the samples a, b and c, of
@@ -200,24 +199,23 @@ def telling_marks(examples: DataFrame, vocabulary: int = VOCABULARY) -> tuple[fl
     single = examples.select("label", "row", F.explode(F.array_distinct(F.flatten(
         F.array("words", *map(stems_of, STEM_LETTERS))))).alias("mark"))
     best = (single.groupBy("mark").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("toxic"))
-            .where((F.col("toxic") >= LEAST_DOCUMENTS) & (2 * F.col("toxic") > F.col("n")))
-            .orderBy((F.col("toxic") * F.log((F.col("toxic") + 0.5) / (F.col("n") + 1) * F.lit(max(n, 1) / max(toxic, 1))))
-                     .desc(), F.length("mark").desc(), "mark").limit(vocabulary))
-    rows = (single.where("label = 1").join(F.broadcast(best), "mark").groupBy("mark", "n")
+            .where((F.col("toxic") >= LEAST_DOCUMENTS) & (2 * F.col("toxic") > F.col("n"))).select("mark", "n"))
+    rows = (single.where("label = 1").join(best, "mark").groupBy("mark", "n")
             .agg(F.collect_list("row").alias("rows")).toPandas())
     open_rows = {m: set(r) for m, r in zip(rows["mark"], rows["rows"])}
     chance = {m: (len(r) + 0.5) / (k + 1) for m, k, r in zip(rows["mark"], rows["n"], rows["rows"])}
     proof = {m: len(r) * float(np.log(chance[m] * n / toxic)) for m, r in open_rows.items()}
+    weight = {m: float(np.log(c * 2)) for m, c in chance.items()}
     chosen: dict[str, float] = {}
     left = toxic
     while open_rows:
-        mark = max(open_rows, key=lambda m: (len(open_rows[m]) * np.log(chance[m] * 2), len(m), m))
+        mark = max(open_rows, key=lambda m: (len(open_rows[m]) * weight[m], len(m), m))
         explained = open_rows.pop(mark)
         if len(explained) < LEAST_DOCUMENTS:
             break
         chosen[mark] = chance[mark]
         left -= len(explained)
-        open_rows = {m: rest for m, r in open_rows.items() if (rest := r - explained)}
+        open_rows = {m: rest for m, r in open_rows.items() if (rest := r if r.isdisjoint(explained) else r - explained)}
     # A mark too common in toxic texts for chance counts too, even if others explain the same texts.
     for mark in sorted(proof, key=lambda m: (proof[m], len(m), m), reverse=True):
         word = mark.rstrip("-")

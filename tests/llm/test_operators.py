@@ -130,6 +130,19 @@ def test_spaced_words_and_accented_letters_are_restored(spark):
         assert restorer.text(text) == words
 
 
+def test_every_proven_insult_tells(spark):
+    # The insults are invented words.
+    r = random.Random(4)
+    insults = ["".join(r.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(9)) for _ in range(350)]
+    # The last 50 are rarer than the others.
+    toxic = insults * 3 + insults[:300] * 3
+    rows = [(i, [word], int(word != "friend"), i, i, i) for i, word in enumerate(toxic + ["friend"] * 2000)]
+    _, chosen = toxicity.telling_marks(spark.createDataFrame(
+        rows, "row bigint, words array<string>, label int, a bigint, b bigint, c bigint"))
+    pattern = toxicity.marks_pattern(chosen)
+    assert all(map(pattern.search, insults))
+
+
 def test_pipeline_stages(spark, docs, tmp_path):
     docs = docs.select("doc_id", "text", "lang", "source", "n_chars")
     spark.createDataFrame([(1, "nothing like any document here")], "item_id int, text string").write.parquet(
