@@ -89,7 +89,7 @@ PROPOSALS = {
     "local_phone": re.compile(r"(?<![\w+.-])\(?[0-9]{2,5}\)?[ /.-][0-9]{2,4}(?:[ .-][0-9]{2,4}){0,3}(?![\w-]|\.[0-9])"),
     "id_number": re.compile(r"(?<![\w.-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{1,2}[0-9]{6,9}[A-Z]?)(?![\w-]|\.[0-9])"),
     "bank_account": re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
-    "secret": re.compile(r"(?<![\w/+=-])[A-Za-z0-9_/+=-]{16,128}(?![\w/+=-])"),
+    "secret": re.compile(r"(?<![\w/+=-])[A-Za-z0-9_/+=-]{16,}+(?:\.[A-Za-z0-9_/+=-]{16,}+)*+(?![\w/+=-])"),
 }
 #: A text without any of these characters or words gets no proposal.
 NEEDED = re.compile(r"[0-9]|(?i:\bat\b|\(at\)|\[at\]|\{at\})")
@@ -130,6 +130,10 @@ def examples(n: int) -> Iterable[tuple[str, int, int, int, int]]:
     digits = lambda k: "".join(r.choice("0123456789") for _ in range(k))
     code = lambda k, of: "".join(r.choice(of) for _ in range(k))
     hexes, mixed = "0123456789abcdef", "ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz0123456789"
+    secret = lambda: r.choice([code(r.choice([32, 40, 64]), hexes), code(r.randint(20, 48), mixed), code(r.randint(20, 48), mixed),
+                               code(int(2 ** r.uniform(6, 11)), mixed + "-_")])
+    # Signed web tokens are secret wherever they stand.
+    signed = lambda: ".".join(code(k, mixed + "-_") for k in (r.randint(20, 60), int(2 ** r.uniform(5, 11)), r.choice([43, 86, 342])))
     personal = {
         "spelled_email": lambda: word() + r.choice([" at ", " (at) ", "[at]"]) + word() + r.choice([" dot ", "[dot]", "."])
         + r.choice(["com", "org", "net", "de"]),
@@ -138,7 +142,7 @@ def examples(n: int) -> Iterable[tuple[str, int, int, int, int]]:
         "id_number": lambda: r.choice([f"{digits(3)}-{digits(2)}-{digits(4)}", code(2, "ABCPX") + digits(7)]),
         "bank_account": lambda: r.choice(["DE", "FR", "ES", "GB"]) + digits(2)
         + r.choice(["", " "]).join(["", *(digits(4) for _ in range(r.randint(4, 5))), digits(2)]),
-        "secret": lambda: r.choice([code(r.choice([32, 40, 64]), hexes), code(r.randint(20, 48), mixed)]),
+        "secret": lambda: r.choice([secret, secret, secret, signed])(),
     }
     harmless = {
         "spelled_email": lambda: word() + " at " + word() + "." + word(),
@@ -147,7 +151,9 @@ def examples(n: int) -> Iterable[tuple[str, int, int, int, int]]:
         "id_number": lambda: code(2, "ABCPX") + digits(6),
         "bank_account": lambda: code(2, "ABCX") + digits(2) + " " + digits(4) + " " + digits(4),
         "secret": lambda: r.choice([code(r.choice([32, 40, 64]), hexes), digits(r.randint(16, 24)),
-                                    "-".join([word(), word(), word(), digits(2)]), word(9, 9) + word(9, 9) + digits(1)]),
+                                    "-".join([word(), word(), word(), digits(2)]), word(9, 9) + word(9, 9) + digits(1),
+                                    r.choice("-/_").join([*(word() for _ in range(r.randint(9, 90))), digits(2)]),
+                                    ".".join([word(9, 9) + word(9, 9), word(9, 9) + "-" + word(9, 9) + digits(1)])]),
     }
     cues = {"spelled_email": "mail|write|contact|reach me", "local_phone": "tel|phone|call|mobile|fax",
             "id_number": "ssn|social security|passport|licence", "bank_account": "iban|account",
@@ -160,9 +166,12 @@ def examples(n: int) -> Iterable[tuple[str, int, int, int, int]]:
         if label:
             cue = r.choice(cues[kind].split("|")) if r.random() < (1 if kind in ("secret", "id_number") else 0.7) else word()
             lead, span = cue + r.choice([" ", ": ", " = \"", "=", " is "]), personal[kind]()
+            if kind == "secret" and "." in span and r.random() < 0.5:
+                lead = word() + r.choice([" ", ": ", "\n"])
         else:
             lead = r.choice([*others, word(), word(), word()]) + r.choice([" ", " ", ": ", " #", "\n"])
-            span = (harmless if r.random() < 0.8 or kind not in ("secret", "id_number") else personal)[kind]()
+            alike = {"secret": secret, "id_number": personal["id_number"]}
+            span = (harmless if r.random() < 0.8 or kind not in alike else alike)[kind]()
         yield filler + lead + span + " " + word(), number, len(filler + lead), len(filler + lead + span), label
 
 

@@ -87,6 +87,13 @@ def test_fixed_formats():
     assert personal_data.redact("to a@b.c now", [("email", 3, 8)]) == "to [EMAIL] now"
 
 
+def test_long_secrets_are_proposed_whole():
+    # The tokens are made up for this test.
+    part = "aB3dE5gH7j" * 30
+    for token in (part, f"{part[:36]}.{part}.{part[:43]}"):
+        assert ("secret", 7, 7 + len(token)) in personal_data.proposed(f"token: {token} end")
+
+
 def test_edited_passages_are_found():
     r = random.Random(3)
     passage = " ".join("".join(r.choice("aeiouthnrs") for _ in range(r.randint(2, 8))) for _ in range(40))
