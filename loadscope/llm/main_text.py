@@ -25,12 +25,15 @@ EXAMPLE_PAGES = 500
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
                  r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>", re.S)
 NAMES = re.compile(r"\b(?:class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.I)
-#: Elements without content, and such whose content is no text of the page.
+#: Elements without content, such that only their own closing tag ends, and others whose content is no text of the page.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-SKIPPED = set("script style title noscript template iframe svg select textarea math object canvas".split())
+RAW = set("script style title noscript template iframe textarea".split())
+SKIPPED = RAW | set("svg select object canvas annotation annotation-xml".split())
 #: Elements that run on within a line of text.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small "
-             "span strike strong sub sup time tt u var wbr br img".split())
+             "span strike strong sub sup time tt u var wbr br img "
+             "math maction merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt "
+             "mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split())
 #: What an opening tag ends without a closing tag.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
         "th": ("td", "th"), "option": ("option",)}
@@ -47,6 +50,32 @@ GROUPS = [("nav", "menu"), ("header",), ("footer",), ("aside",), ("form", "butto
 GROUP = {tag: i for i, tags in enumerate(GROUPS) for tag in tags}
 
 
+def end_of_skipped(name: str, html: str, start: int) -> int:
+    """Where an element of SKIPPED ends whose content starts at ``start``.
+
+    As in browsers, a block element ends an open drawing unless it stands in a
+    foreignObject.  Other elements without a closing tag end there too, but raw
+    text runs to the end of the page.
+    """
+    if name in RAW:
+        end = re.compile(f"</{name}[^>]*>", re.I).search(html, start)
+        return end.end() if end else len(html)
+    depth, foreign, block = 1, 0, len(html)
+    for m in re.compile(rf"<(/?)({name}|foreignobject|{'|'.join(GROUP)})(?=[\s/>])[^>]*>", re.I).finditer(html, start):
+        tag, step = m[2].lower(), -1 if m[1] else 0 if m[0].endswith("/>") else 1
+        if tag == name:
+            depth += step
+            if not depth:
+                return m.end()
+        elif tag == "foreignobject":
+            foreign += step
+        else:
+            block = min(block, m.start())
+            if name == "svg" and not foreign:
+                break
+    return block
+
+
 class Page:
     """Elements of a page, inline ones left out, with their runs of text in page order."""
 
@@ -75,6 +104,11 @@ class Page:
                 elif name == "br":
                     text.append(" ")
                 continue
+            if name.startswith("annotation"):
+                # The source of a formula stands within its line.
+                if not closing:
+                    pos = end_of_skipped(name, html, pos)
+                continue
             self.end_block(stack[-1], text)
             text = []
             if closing:
@@ -84,8 +118,7 @@ class Page:
                 continue
             if name in SKIPPED:
                 if not (m[3] or m[6] or "").endswith("/"):
-                    end = re.compile(f"</{re.escape(name)}[^>]*>", re.I).search(html, pos)
-                    pos = end.end() if end else len(html)
+                    pos = end_of_skipped(name, html, pos)
                 continue
             if name in VOID:
                 continue

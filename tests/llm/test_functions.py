@@ -110,3 +110,13 @@ def test_page_keeps_blocks_in_order():
     chance = np.array([0.9, 0.1, 0.9, 0.9, 0.9, 0.4])[:len(page.tag)]
     keep = page.kept(chance)
     assert not keep[1] and all(keep[page.parent[i]] or not keep[i] for i in range(1, len(keep)))
+
+
+def test_page_keeps_formulas_and_text_after_open_elements():
+    blocks = lambda html: [text for _, text in Page(html).blocks]
+    formula = "<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation encoding='tex'>x=2</annotation></math>"
+    assert blocks(f"<p>So {formula} holds.</p>") == ["So x=2 holds."]
+    assert blocks("<p>a</p><svg><path d='M0'><text>icon</text><p>b</p><svg><g/></svg><p>c</p>") == ["a", "b", "c"]
+    assert blocks("<div><svg><foreignObject><p>x</p></foreignObject><text>y</text></svg>b</div>") == ["b"]
+    assert blocks("<p>a</p><canvas><div>b</div><canvas>x</canvas><p>c</p>") == ["a", "b", "c"]
+    assert blocks("<p>a</p><script>x<p>b</p>") == ["a"]
