@@ -143,6 +143,13 @@ def test_every_proven_insult_tells(spark):
     assert all(map(pattern.search, insults))
 
 
+def test_different_texts_with_equal_or_no_ids_stay(spark):
+    a, b, c, d = (" ".join(f"{x}{i * i % 997}" for i in range(300)) for x in ("one", "two", "six", "ten"))
+    docs = spark.createDataFrame([(1, a), (1, b), (None, c), (None, d), (2, a), (1, a), (None, b)], "doc_id bigint, text string")
+    got = corpus_pipeline.near_duplicates(spark, docs, "").collect()
+    assert Counter((r.doc_id, r.text) for r in got) == Counter([(1, a), (1, b), (None, c), (None, d)])
+
+
 def test_pipeline_stages(spark, docs, tmp_path):
     docs = docs.select("doc_id", "text", "lang", "source", "n_chars")
     spark.createDataFrame([(1, "nothing like any document here")], "item_id int, text string").write.parquet(
