@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from loadscope.llm.columns import documents, hex64
 from loadscope.llm.contamination import find_passages
+from loadscope.llm.hard_negatives import hard_negatives, whole_numbers
 from loadscope.llm.host_quality import MEASURES, judge_documents
 from loadscope.llm.language_model import score_texts
 from loadscope.llm.main_text import main_text
 from loadscope.llm.near_copies import near_copies
+from loadscope.llm.periodic_runs import periodic_runs
 from loadscope.llm.personal_data import BASE_KINDS, personal_spans
 from loadscope.llm.piece_encoding import default_model, encode_pieces
 from loadscope.llm.repeated_text import remove_repeats
+from loadscope.llm.repeated_windows import remove_repeated_windows
 from loadscope.llm.sharding import shard_documents
 from loadscope.llm.toxicity import THRESHOLD, toxicity
 
@@ -99,3 +102,33 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = spark.read.parquet(f"{folder.rstrip('/')}/pages.parquet")
     return pages.select("page_id", "url", main_text(spark, F.col("html")).alias("text")).withColumn(
         "n_chars", F.length("text").cast("long"))
+
+
+def repeated_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without windows of 20 words that also start earlier."""
+    return remove_repeated_windows(documents(spark, folder)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its strongest run, and digests of all runs and of the collapsed text.
+
+    The strongest run has the most periods; of equal ones, the first and then the
+    shortest period.  Its columns are null where a text has no run.
+    """
+    found = docs.select("doc_id", periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    # Periods compare exactly: a / b > c / d where a * d > c * b.  Runs are in order, so earlier ones win ties.
+    best = F.reduce("runs", F.expr("CAST(NULL AS struct<start:bigint,length:bigint,period:bigint>)"), lambda best, run: F.when(
+        best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best))
+    line = lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length DIV best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def anchor_negatives(embeddings: DataFrame) -> DataFrame:
+    """Up to three hard negatives for each of five positives of every 50th vector, scored in steps of 1/256."""
+    return hard_negatives(embeddings.select(F.col("vec_id").alias("id"), "label", whole_numbers(F.col("embedding"), 256).alias("vector")),
+                          F.col("id") % 50 == 0)
