@@ -71,7 +71,7 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
 
 def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents, given as (doc_id, text), in blocks of compressed Arrow data in the order of their ids."""
-    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5))
     for batch in batches:
         batch = batch.sort_by("doc_id")
         for a, b in pieces([t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()], BLOCK_BYTES):
