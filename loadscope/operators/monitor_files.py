@@ -51,15 +51,34 @@ def json_objects(content: Column) -> Column:
 
 
 def _samples(tables: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per sample of ``tables`` (keys, names, rows), typed and under our column names.
+    """One row per sample of ``tables`` (keys, objects, lines), typed and under our column names.
 
-    A column that a file lacks is 0 throughout; an empty or absent cell is NULL.
+    Samples come from ``objects``, or from ``lines`` behind a header where there
+    are none.  A column that a file lacks is 0 throughout; an empty or absent cell
+    is NULL.  Which columns a file has is worked out once, before its samples
+    become rows, so time and memory per sample do not grow with the session.
     """
-    rows = tables.select(*keys, "names", F.posexplode("rows").alias("sample_idx", "cells"))
+    names = ["unix_timestamp", *(name for _, name in MONITOR_COLUMNS.values())]
+    sample = "struct<object:map<string,string>,line:string>"
+    listed = tables.select(*keys, "objects", "lines", csv_cells(F.get("lines", F.lit(0))).alias("header"))
+    # The place of each column in the header; for objects, 1 if any of them has it.
+    places = F.array(*[
+        F.when(F.col("objects").isNull(), F.array_position("header", F.lit(name)))
+        .when(F.exists("objects", lambda o: F.map_contains_key(o, name)), F.lit(1)).otherwise(F.lit(0)).cast("int")
+        for name in names])
+    samples = F.when(F.col("objects").isNotNull(), F.transform(
+        "objects", lambda o: F.struct(o.alias("object"), F.lit(None).cast("string").alias("line")).cast(sample))).otherwise(
+        F.transform(F.slice("lines", 2, 1 << 30), lambda line: F.struct(
+            F.lit(None).cast("map<string,string>").alias("object"), line.alias("line")).cast(sample)))
+    # Expressions beside an explode run per sample, so places come in a step of their own.
+    listed = listed.select(*keys, places.alias("places"), samples.alias("samples"))
+    rows = listed.select(*keys, "places", F.posexplode("samples").alias("sample_idx", "sample")).select(
+        *keys, "places", "sample_idx", "sample.object", csv_cells(F.col("sample.line")).alias("cells"))
 
     def value(name: str) -> Column:
-        at = F.array_position("names", F.lit(name))
-        return F.when(at == 0, F.lit("0")).otherwise(F.get("cells", (at - 1).cast("int")))
+        place = F.get("places", F.lit(names.index(name)))
+        return F.when(place == 0, F.lit("0")).when(F.col("object").isNotNull(), F.try_element_at("object", F.lit(name))).otherwise(
+            F.get("cells", place - 1))
 
     micros = F.round(value("unix_timestamp").try_cast("decimal(30,9)") * 1_000_000)
     return rows.select(
@@ -82,14 +101,7 @@ def monitor_samples(monitor_files: DataFrame) -> DataFrame:
     """Every session's samples once: from its JSON file when that is complete, else from its CSV file."""
     parsed = session_files(monitor_files).select(
         "run_id", "session", json_objects(F.col("json")).alias("objects"), csv_lines(F.col("csv")).alias("lines"))
-    known = F.array_distinct(F.flatten(F.transform("objects", F.map_keys)))
-    from_json = F.struct(known.alias("names"), F.transform(
-        "objects", lambda o: F.transform(known, lambda name: F.try_element_at(o, name))).alias("rows"))
-    from_csv = F.struct(csv_cells(F.get("lines", F.lit(0))).alias("names"),
-                        F.transform(F.slice("lines", 2, 1 << 30), csv_cells).alias("rows"))
-    tables = parsed.select("run_id", "session", F.when(F.col("objects").isNotNull(), from_json)
-                           .when(F.size("lines") > 1, from_csv).alias("table"))
-    samples = _samples(tables.select("run_id", "session", "table.*"), ["run_id", "session"])
+    samples = _samples(parsed, ["run_id", "session"])
     return samples.select("run_id", "session", "sample_idx", "ts", "gpu_util_pct", "vram_used_mb", "vram_total_mb",
                           vram_pct().alias("vram_pct"), "temp_c", "power_w", "host_mem_pct", "enc1_load", "enc2_load",
                           "total_streams")
@@ -113,10 +125,7 @@ def analyze_run_folders(runs: DataFrame, monitor_files: DataFrame, output_files:
     newest = monitor_files.where(F.col("path").rlike(MONITOR_CSV_RE)).groupBy("run_id").agg(
         F.max(F.struct("mtime", "path", "content")).alias("file")).select(
         "run_id", F.col("file.path").alias("monitor_file"), csv_lines(F.col("file.content")).alias("lines"))
-    tables = newest.where(F.size("lines") > 1).select(
-        "run_id", csv_cells(F.get("lines", F.lit(0))).alias("names"),
-        F.transform(F.slice("lines", 2, 1 << 30), csv_cells).alias("rows"))
-    stats = _samples(tables, ["run_id"]).groupBy("run_id").agg(
+    stats = _samples(newest.select("run_id", "lines", F.lit(None).cast(OBJECTS).alias("objects")), ["run_id"]).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("samples"), F.avg("gpu_util_pct").alias("util_mean"),
         F.max("gpu_util_pct").alias("util_max"), F.max("vram_used_mb").alias("vram_max_mb"),
         F.max("temp_c").alias("temp_max"), F.avg("power_w").alias("power_mean"),

@@ -8,6 +8,7 @@ import io
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from loadscope.operators import logs, monitor_files, planning, scoring, streams, telemetry, timeline
 from loadscope.plans import jobs
@@ -142,6 +143,18 @@ def test_monitor_samples_equal_those_of_plain_parsers(spark, data_root, folder):
     assert sorted(map(str, want)) == sorted(str((*r[:4], *[None if v is None else float(v) for v in r[4:]])) for r in got.collect())
 
 
+def test_long_monitor_sessions_take_time_in_proportion(spark):
+    """100,000 samples a session; reading all others again for each of them would take days."""
+    n, at = 100_000, 1_772_825_759
+    lines = "".join(f'"(1.0, 2.0)",{i % 100},{at + i}.5\r\n' for i in range(n))
+    objects = ",\n".join(f'  {{"unix_timestamp": {at + i}.5, "gpu_utilization_%": {i % 100}, "list": [1]}}' for i in range(n))
+    df = spark.createDataFrame([(1, "logs/a.csv", T0, "load_average,gpu_utilization_%,unix_timestamp\r\n" + lines),
+                                (2, "logs/a.json", T0, f"[\n{objects}\n]")], MONITOR_FILES)
+    got = monitor_files.monitor_samples(df).groupBy("run_id").agg(
+        F.count("ts"), F.sum("gpu_util_pct"), F.max("sample_idx"), F.max("temp_c"), F.countDistinct("ts")).collect()
+    assert sorted(map(tuple, got)) == [(run, n, n * 49.5, n - 1, 0, n) for run in (1, 2)]
+
+
 def test_run_folder_analysis_takes_the_newest_csv(spark):
     table = "gpu_utilization_%,total_concurrent_streams\r\n90.0,100\r\n,50\r\n"
     name = "logs/concurrent_monitor_{}.csv"
