@@ -37,3 +37,19 @@ def blocked_position(df: DataFrame, keys: list[str], order_col: str, name: str,
         .withColumn(name, (F.col("_off") + F.row_number().over(inner) - 1).cast("bigint"))
         .drop("_blk", "_off")
     )
+
+
+def blocked_count_before(df: DataFrame, keys: list[str], order_col: str, flag: Column, name: str,
+                         block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add ``name``: how many earlier rows of the same ``keys``, by ``order_col``, hold ``flag``.
+
+    ``order_col`` must be integer valued and unique within ``keys``.
+    """
+    d = df.withColumns({"_blk": _block(order_col, block), "_flag": F.coalesce(flag, F.lit(False)).cast("int")})
+    before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = d.groupBy(*keys, "_blk").agg(F.sum("_flag").alias("_n")).select(
+        *keys, "_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    inner = Window.partitionBy(*keys, "_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    return (d.join(offsets, [*keys, "_blk"])
+            .withColumn(name, F.col("_off") + F.coalesce(F.sum("_flag").over(inner), F.lit(0)))
+            .drop("_blk", "_off", "_flag"))

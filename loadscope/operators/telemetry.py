@@ -10,11 +10,11 @@ that shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadscope.functions.columns import SAMPLE_KEY, distinct_samples, seconds_between, vram_pct
-from loadscope.functions.ordering import blocked_position
+from loadscope.functions.ordering import blocked_count_before, blocked_position
 
 
 def util_aggs() -> list[Column]:
@@ -264,7 +264,7 @@ def vram_per_stream_fit(telemetry: DataFrame, runs: DataFrame, hosts: DataFrame)
     )
 
 
-# Alert levels from the test plan: (metric, column, warning level or None, critical level).
+# Alert levels from the test plan: metric, its column, warning level or None, critical level.
 # VRAM levels are 18 GB and 20 GB with 1 GB = 1024 MB.
 ALERT_LEVELS = [
     ("vram", "vram_used_mb", 18432.0, 20480.0),
@@ -272,27 +272,64 @@ ALERT_LEVELS = [
     ("temp", "temp_c", 80.0, 85.0),
     ("host_mem", "host_mem_pct", None, 90.0),
 ]
+ALERT_METRICS = {metric: column for metric, column, *_ in ALERT_LEVELS}
 
 
-def alert_rows(samples: DataFrame) -> DataFrame:
-    """Stateless alert expansion; works on batch and streaming DataFrames alike."""
-    entries = []
-    for metric, column, warn, crit in ALERT_LEVELS:
-        v = F.col(column).cast("double")
-        level = F.when(v >= crit, F.lit("critical"))
-        if warn is not None:
-            level = level.when(v >= warn, F.lit("warning"))
-        entries.append(F.struct(F.lit(metric).alias("metric"), v.alias("value"), level.alias("level")))
-    return (
-        samples.select("run_id", "sample_seq", "ts", F.explode(F.array(*entries)).alias("_a"))
-        .select("run_id", "sample_seq", "ts", "_a.metric", "_a.value", "_a.level")
-        .where(F.col("level").isNotNull())
-    )
+def alert_levels(spark: SparkSession) -> DataFrame:
+    """The test plan's alert levels as a table (metric, warning, critical); users may pass one of their own."""
+    rows = [F.struct(F.lit(metric).alias("metric"), F.lit(warning).cast("double").alias("warning"), F.lit(critical).alias("critical"))
+            for metric, _, warning, critical in ALERT_LEVELS]
+    return spark.range(1).select(F.inline(F.array(*rows)))
+
+
+def readings(samples: DataFrame, *columns: str) -> DataFrame:
+    """One row per sample and alert metric with its value; NULL values too."""
+    values = [F.struct(F.lit(metric).alias("metric"), F.col(column).cast("double").alias("value"))
+              for metric, column in ALERT_METRICS.items()]
+    return samples.select(*SAMPLE_KEY, "ts", *columns, F.inline(F.array(*values)))
+
+
+def with_level(values: DataFrame, levels: DataFrame) -> DataFrame:
+    """``values`` with the highest level that each reaches, 'warning', 'critical' or NULL.
+
+    A level that is NULL, or a metric without a row in ``levels``, raises nothing.
+    """
+    level = F.when(F.col("value") >= F.col("critical"), "critical").when(F.col("value") >= F.col("warning"), "warning")
+    return values.join(levels.select("metric", "warning", "critical"), "metric", "left").withColumn("level", level).drop(
+        "warning", "critical")
 
 
-def threshold_alerts(telemetry: DataFrame) -> DataFrame:
-    """Warning and critical alerts per sample and metric, at the plan's alert levels."""
-    return alert_rows(distinct_samples(telemetry))
+def alert_rows(samples: DataFrame, levels: DataFrame) -> DataFrame:
+    """Alerts of samples that are given once each."""
+    return with_level(readings(samples), levels).where("level IS NOT NULL").select(
+        *SAMPLE_KEY, "ts", "metric", "value", "level")
+
+
+def threshold_alerts(telemetry: DataFrame, levels: DataFrame | None = None) -> DataFrame:
+    """Warning and critical alerts per sample and metric, at the plan's alert levels or others."""
+    return alert_rows(distinct_samples(telemetry), levels or alert_levels(telemetry.sparkSession))
+
+
+def alert_incidents(telemetry: DataFrame, levels: DataFrame | None = None) -> DataFrame:
+    """Unbroken series of a run's alert samples per metric, and whether the test would have been aborted there.
+
+    Samples without a reading neither belong to an incident nor end it.  A test
+    is aborted at its first critical sample of any metric.
+    """
+    samples = distinct_samples(telemetry)
+    read = with_level(readings(samples, "total_streams"), levels or alert_levels(telemetry.sparkSession)).where("value IS NOT NULL")
+    # Alerts with the same number of quiet readings before them belong together.
+    counted = blocked_count_before(read, ["run_id", "metric"], "sample_seq", F.col("level").isNull(), "quiet")
+    critical = F.when(F.col("level") == "critical", F.col("sample_seq"))
+    incidents = counted.where("level IS NOT NULL").groupBy("run_id", "metric", "quiet").agg(
+        F.min(F.struct("sample_seq", "ts", "total_streams")).alias("first"), F.max(F.struct("sample_seq", "ts")).alias("last"),
+        F.count(F.lit(1)).alias("samples"), F.max("value").alias("peak"), F.min(critical).alias("critical_seq"))
+    aborted = F.min("critical_seq").over(Window.partitionBy("run_id"))
+    return incidents.select(
+        "run_id", "metric", F.col("first.sample_seq").alias("first_seq"), F.col("last.sample_seq").alias("last_seq"),
+        F.col("first.ts").alias("started_at"), F.col("last.ts").alias("ended_at"), "samples", "peak",
+        F.when(F.col("critical_seq").isNull(), "warning").otherwise("critical").alias("level"),
+        F.col("first.total_streams").alias("streams"), F.coalesce(F.col("critical_seq") == aborted, F.lit(False)).alias("aborts"))
 
 
 EXPORT_LIST_COLUMNS = ("compute_apps", "processes", "cpu_cores_usage")

@@ -93,6 +93,11 @@ def threshold_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return tel.threshold_alerts(Tables(spark, base_dir).telemetry)
 
 
+def alert_incidents(spark: SparkSession, base_dir: str, levels: str | None = None) -> DataFrame:
+    """Alerts joined into incidents; ``levels`` may name a table of alert levels other than the test plan's."""
+    return tel.alert_incidents(Tables(spark, base_dir).telemetry, spark.read.parquet(levels) if levels else None)
+
+
 def telemetry_export_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write one header CSV folder per run and return the exported rows read back."""
     target = work_dir(spark, "telemetry_export_csv")
@@ -492,15 +497,11 @@ def _start(spark: SparkSession, job: str, source_dir: str, max_files: int | None
            interval_s: float | None = None) -> StreamingQuery:
     """Start a streaming job on its folder ``root``, or resume it from the progress stored there."""
     samples = _stream(spark, source_dir, max_files)
-    place = f"{root}/out", f"{root}/checkpoint", interval_s
-    if job == "telemetry_stream_ingest":
-        return live.start_ingest(samples, *place)
     if job == "live_status":
-        return live.start_append(live.live_status(samples), *place)
-    if job == "threshold_alerts":
-        return live.start_append(live.alert_stream(samples), *place)
-    summary = live.running_summary if job == "running_summary" else live.progress_windows
-    return live.start_complete(summary(samples), *place)
+        return live.start_append(live.live_status(samples), f"{root}/out", f"{root}/checkpoint", interval_s)
+    start = {"telemetry_stream_ingest": live.start_ingest, "running_summary": live.start_summary,
+             "progress_windows": live.start_progress, "threshold_alerts": live.start_alerts}[job]
+    return start(samples, root, interval_s=interval_s)
 
 
 def telemetry_stream_ingest(spark: SparkSession, source_dir: str, max_files: int | None = None,
@@ -513,13 +514,14 @@ def telemetry_stream_ingest(spark: SparkSession, source_dir: str, max_files: int
     root = root or work_dir(spark, "telemetry_stream_ingest")
     q = _start(spark, "telemetry_stream_ingest", source_dir, max_files, root, None if duration_s is None else 1.0)
     live.run_until_done(q, duration_s)
-    return live.read_ingested(spark, f"{root}/out").select(*tel.INGEST_COLUMNS)
+    return live.read_ingested(spark, root).select(*tel.INGEST_COLUMNS)
 
 
 def _run_stream(spark: SparkSession, job: str, source_dir: str, max_files: int | None, root: str | None) -> DataFrame:
     root = root or work_dir(spark, job)
     live.run_until_done(_start(spark, job, source_dir, max_files, root))
-    return spark.read.parquet(f"{root}/out")
+    read = {"running_summary": live.read_summary, "progress_windows": live.read_progress, "threshold_alerts": live.read_alerts}
+    return read[job](spark, root) if job in read else spark.read.parquet(f"{root}/out")
 
 
 def live_status(spark: SparkSession, source_dir: str, max_files: int | None = None,
@@ -541,9 +543,14 @@ def progress_windows(spark: SparkSession, source_dir: str, max_files: int | None
 
 
 def threshold_alerts_stream(spark: SparkSession, source_dir: str, max_files: int | None = None,
-                            root: str | None = None) -> DataFrame:
-    """Alerts over the sample stream, appended as samples arrive; returns the appended rows."""
-    return _run_stream(spark, "threshold_alerts", source_dir, max_files, root)
+                            root: str | None = None, levels: str | None = None) -> DataFrame:
+    """Alerts over the sample stream, stored as samples arrive; returns the stored rows.
+
+    ``levels`` may name a table of alert levels other than the test plan's.
+    """
+    root = root or work_dir(spark, "threshold_alerts")
+    live.run_until_done(live.start_alerts(_stream(spark, source_dir, max_files), root, levels))
+    return live.read_alerts(spark, root)
 
 
 def live_monitor(spark: SparkSession, source_dir: str, max_files: int | None = None, duration_s: float | None = None,

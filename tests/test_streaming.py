@@ -7,6 +7,7 @@ run stopped, and re-delivers samples already ingested plus late ones.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -79,3 +80,50 @@ def test_live_monitor_leaves_files_that_hold_every_sample(spark, tmp_path):
     # Samples of run 1 come every two seconds, from 12:00:03 to 12:00:39.
     assert (got[1].windows, got[1].streams_max, got[1].temp_max, got[1].final_output_mb) == (4, 4, 89, 28.5)
     assert spark.read.parquet(f"{root}/live_status/out").count() == len(rows) + 4
+
+
+def test_memory_of_seen_samples_stays_small(spark, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "summary")
+    later = [_sample(1, s) for s in range(9000, 9020)]
+    for rows in ([_sample(1, s) for s in range(1, 9000) if s != 70], later, [_sample(1, 70)] + later[:5]):
+        _land(spark, landing, rows, 1)
+        got = jobs.running_summary(spark, landing, root=root)
+    # A range per gap, not a row per sample; the late sample closed the only gap.
+    seen = [sorted(spark.read.parquet(f"{root}/seen/turn={turn}").select("first", "last").collect()) for turn in (1, 0)]
+    assert seen == [[(1, 69), (71, 9019)], [(1, 9019)]]
+    assert [r.samples for r in got.collect()] == [9019]
+    assert got.collect() == live.running_summary(spark.read.parquet(landing)).collect()
+
+
+def test_replayed_batch_changes_nothing(spark, tmp_path):
+    """A stop after a batch was stored, but before its progress was, makes Spark run it again."""
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "summary")
+    for rows in ([_sample(1, s) for s in range(20)], [_sample(1, s) for s in range(10, 30)]):
+        _land(spark, landing, rows, 1)
+        want = jobs.running_summary(spark, landing, root=root).collect()
+    os.remove(f"{root}/checkpoint/commits/1")
+    os.remove(f"{root}/checkpoint/commits/.1.crc")
+    assert jobs.running_summary(spark, landing, root=root).collect() == want
+    assert want[0].samples == 30
+
+
+def test_changed_alert_levels_hold_from_the_next_trigger(spark, tmp_path):
+    landing, root, levels = (str(tmp_path / name) for name in ("landing", "alerts", "levels"))
+    cpu = lambda warning, critical: spark.createDataFrame(
+        [("cpu", warning, critical)], "metric string, warning double, critical double").write.mode("overwrite").parquet(levels)
+    for seq, warning, critical in ((1, 80.0, 95.0), (2, None, 90.0), (3, None, None)):
+        cpu(warning, critical)
+        _land(spark, landing, [_sample(1, seq)], 1)
+        got = jobs.threshold_alerts_stream(spark, landing, root=root, levels=levels)
+    assert sorted((r.sample_seq, r.metric, r.level) for r in got.collect()) == [(1, "cpu", "warning"), (2, "cpu", "critical")]
+
+
+def test_incidents_pass_over_missing_readings(spark):
+    # cpu_pct by sample; None is a failed reading, 50 is quiet.
+    loads = [85, None, 96, 50, 81, 82, None, None, 97]
+    rows = [(1, i * 3000, T0, float(v) if v else None, 7, 99 if i == 2 else None) for i, v in enumerate(loads)] * 2
+    df = spark.createDataFrame(rows, "run_id bigint, sample_seq bigint, ts timestamp, cpu_pct double, total_streams bigint, temp_c bigint")
+    df = df.withColumns({"vram_used_mb": F.lit(None).cast("bigint"), "host_mem_pct": F.lit(None).cast("double")})
+    got = sorted((r.metric, r.first_seq, r.last_seq, r.samples, r.peak, r.level, r.aborts) for r in tel.alert_incidents(df).collect())
+    assert got == [("cpu", 0, 6000, 2, 96.0, "critical", True), ("cpu", 12000, 24000, 3, 97.0, "critical", False),
+                   ("temp", 6000, 6000, 1, 99.0, "critical", True)]
