@@ -9,7 +9,7 @@ sample_seq), a key with a handful of rows per value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadscope.functions.columns import is_int_text, is_num_text, strip_ws
@@ -177,27 +177,28 @@ def encoder_processes(process_samples: DataFrame) -> DataFrame:
     )
 
 
-def encoder_load(process_samples: DataFrame) -> DataFrame:
-    """Per tick: streams of the lowest-PID encoder (slot 1), the next (slot 2), the total and the count.
+def slot_loads(processes: Column, slots: int) -> list[Column]:
+    """Streams of the first ``slots`` encoder processes of a list in pid order; 0 for a free slot."""
+    return [F.coalesce(F.get(processes, F.lit(i))["input_streams"], F.lit(0)).cast("bigint").alias(f"enc{i + 1}_load") for i in range(slots)]
 
-    Encoder processes sort first within their tick, so their row number is
-    the slot; the window and the aggregate share one hash partitioning on
-    (run_id, sample_seq), and a tick is only as large as its host's process
-    table.  Ticks without encoder processes give zeros.
+
+def stream_sum(processes: Column) -> Column:
+    """Streams of all encoder processes of a list."""
+    return F.reduce(processes, F.lit(0).cast("bigint"), lambda total, p: total + F.coalesce(p["input_streams"], F.lit(0)))
+
+
+def encoder_load(process_samples: DataFrame, slots: int = 2) -> DataFrame:
+    """Per tick: streams of each encoder slot, by ascending pid, then of all encoder processes, and their number.
+
+    Processes of a tick gather in one sorted list, which is only as long as its
+    host's process table.  It needs no window, so streams can use it too.  Ticks
+    without encoder processes give zeros.
     """
     cmd = F.array_join(F.col("cmdline"), " ")
-    rows = process_samples.select(*TICK, "pid", _is_encoder(cmd).alias("_enc"),
-                                  _count_text(cmd, INPUT_FLAG).alias("input_streams"))
-    w = Window.partitionBy(*TICK).orderBy(F.col("_enc").desc(), "pid")
-    ranked = rows.withColumn("_slot", F.when(F.col("_enc"), F.row_number().over(w)))
-    per = ranked.groupBy(*TICK).agg(
-        F.sum(F.when(F.col("_slot") == 1, F.col("input_streams"))).alias("enc1_load"),
-        F.sum(F.when(F.col("_slot") == 2, F.col("input_streams"))).alias("enc2_load"),
-        F.sum(F.when(F.col("_enc"), F.col("input_streams"))).alias("total_streams"),
-        F.count_if(F.col("_enc")).alias("process_count"),
-    )
-    return per.select(*TICK, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                               for c in ("enc1_load", "enc2_load", "total_streams", "process_count")])
+    process = F.when(_is_encoder(cmd), F.struct("pid", _count_text(cmd, INPUT_FLAG).alias("input_streams")))
+    ticks = process_samples.select(*TICK, process.alias("_p")).groupBy(*TICK).agg(F.array_sort(F.collect_list("_p")).alias("_all"))
+    return ticks.select(*TICK, *slot_loads(F.col("_all"), slots), stream_sum(F.col("_all")).alias("total_streams"),
+                        F.size("_all").cast("bigint").alias("process_count"))
 
 
 def probe_assembly(gpu_probes: DataFrame, process_samples: DataFrame) -> DataFrame:
@@ -290,3 +291,44 @@ def distinct_encoder_pids_approx(process_samples: DataFrame, runs: DataFrame, rs
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct(F.xxhash64("run_id", "pid"), rsd).cast("bigint").alias("pids_approx"),
     )
+
+
+HOST_COLUMNS = ("cpu_pct", "host_mem_pct", "load_average", "playlists", "segments", "output_mb")
+
+
+def tick_readings(gpu_probes: DataFrame, process_samples: DataFrame, telemetry: DataFrame) -> DataFrame:
+    """What each raw reading says about its tick, in the columns of ``merged_ticks``; works on streams too."""
+    kind, payload, fields = F.col("kind"), F.col("payload"), F.col("_f")
+    gpu, encoder = gpu_reading(payload, fields), encoder_reading(payload, fields)
+    probes = with_fields(gpu_probes).select(
+        *TICK, "ts", F.when((kind == "gpu") & gpu.valid, F.struct("ts", "payload", gpu.alias("reading"))).alias("gpu"),
+        F.when((kind == "encoder") & encoder.ok, F.struct("ts", "payload", encoder.encoder_sessions.alias("sessions"))).alias("encoder"),
+        F.when((kind == "apps") & payload.isNotNull(), apps_lines(payload).rows).alias("compute_apps"))
+    columns = ("pid", "input_streams", "cpu_pct", "memory_mb", "runtime_s", "cmdline_sample")
+    processes = encoder_processes(process_samples).select(*TICK, F.array(F.struct(*columns)).alias("processes"))
+    host = telemetry.select(*TICK, F.struct(*HOST_COLUMNS).alias("host"))
+    return probes.unionByName(processes, allowMissingColumns=True).unionByName(host, allowMissingColumns=True)
+
+
+def merged_ticks(readings: DataFrame) -> DataFrame:
+    """One row per tick from its readings, or from rows that this function made of parts of them.
+
+    Every column is a minimum or a set, so parts merge to the same row whatever
+    their order, and repeated readings change nothing.
+    """
+    union = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
+    return readings.groupBy(*TICK).agg(F.min("ts").alias("ts"), F.min("gpu").alias("gpu"), F.min("encoder").alias("encoder"),
+                                       union("compute_apps"), union("processes"), F.min("host").alias("host"))
+
+
+def collected_samples(ticks: DataFrame) -> DataFrame:
+    """Full, nested monitor samples of the merged ticks that have a GPU, encoder or compute probe.
+
+    A failed GPU probe leaves NULLs, a failed encoder probe 0 sessions.
+    ``slot_loads`` has one entry per encoder process, however many there are.
+    """
+    return ticks.where("ts IS NOT NULL").select(
+        *TICK, "ts", *[F.col(f"gpu.reading.{c}").alias(c) for c in (
+            "gpu_name", "vram_total_mb", "vram_used_mb", "gpu_util_pct", "temp_c", "power_w")],
+        F.coalesce("encoder.sessions", F.lit(0)).cast("bigint").alias("encoder_sessions"), "compute_apps", "processes",
+        F.col("processes.input_streams").alias("slot_loads"), stream_sum(F.col("processes")).alias("total_streams"), "host.*")

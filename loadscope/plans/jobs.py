@@ -553,6 +553,19 @@ def threshold_alerts_stream(spark: SparkSession, source_dir: str, max_files: int
     return live.read_alerts(spark, root)
 
 
+def live_collection(spark: SparkSession, gpu_probes: str, process_samples: str, telemetry: str, max_files: int | None = None,
+                    duration_s: float | None = None, root: str | None = None) -> DataFrame:
+    """Assemble raw readings that land in three folders into one nested sample per tick; returns the stored samples.
+
+    Runs until all that landed is taken, or for ``duration_s`` seconds.  With the
+    same ``root`` it resumes where it stopped.
+    """
+    root = root or work_dir(spark, "live_collection")
+    readings = pr.tick_readings(*(_stream(spark, folder, max_files) for folder in (gpu_probes, process_samples, telemetry)))
+    live.run_until_done(live.start_collection(readings, root, None if duration_s is None else 1.0), duration_s)
+    return live.read_collection(spark, root)
+
+
 def live_monitor(spark: SparkSession, source_dir: str, max_files: int | None = None, duration_s: float | None = None,
                  root: str | None = None) -> DataFrame:
     """Watch samples as they arrive; when the watch ends, write CSV, JSON and summary files and return the summary.

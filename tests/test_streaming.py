@@ -8,11 +8,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from loadscope.operators import probes
 from loadscope.operators import telemetry as tel
 from loadscope.plans import jobs
+from loadscope.sources.tables import read_table
 from loadscope.streaming import live
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
@@ -127,3 +130,40 @@ def test_incidents_pass_over_missing_readings(spark):
     got = sorted((r.metric, r.first_seq, r.last_seq, r.samples, r.peak, r.level, r.aborts) for r in tel.alert_incidents(df).collect())
     assert got == [("cpu", 0, 6000, 2, 96.0, "critical", True), ("cpu", 12000, 24000, 3, 97.0, "critical", False),
                    ("temp", 6000, 6000, 1, 99.0, "critical", True)]
+
+
+def test_collection_completes_ticks_in_any_order(spark, data_root, tmp_path):
+    """Readings that land late, twice or in another order give the samples of the batch queries."""
+    tables = {name: read_table(spark, f"{data_root}/odd", name) for name in ("gpu_probes", "process_samples", "telemetry")}
+    folders, root = [], str(tmp_path / "collection")
+    for landing in range(2):
+        for name, table in tables.items():
+            part = table.where(F.pmod(F.xxhash64(*table.columns), F.lit(2)) == landing).unionByName(table.limit(9 * landing))
+            part.repartition(3).write.mode("append").parquet(f"{tmp_path}/{name}")
+        folders = [f"{tmp_path}/{name}" for name in tables]
+        got = jobs.live_collection(spark, *folders, max_files=2, root=root)
+    got = {(r.run_id, r.sample_seq): r for r in got.collect()}
+    want = probes.probe_assembly(tables["gpu_probes"], tables["process_samples"]).collect()
+    assert len(got) == len(want) > 0
+    same = ("ts", "gpu_name", "vram_total_mb", "vram_used_mb", "gpu_util_pct", "temp_c", "power_w", "total_streams")
+    apps, processes = defaultdict(set), defaultdict(dict)
+    for r in probes.parse_compute_apps(tables["gpu_probes"]).collect():
+        apps[r.run_id, r.sample_seq].add((r.pid, r.process_name, r.gpu_memory_mb))
+    for r in probes.encoder_processes(tables["process_samples"]).collect():
+        processes[r.run_id, r.sample_seq][r.pid] = r.input_streams
+    host = {(r.run_id, r.sample_seq): (r.cpu_pct, r.load_average, r.output_mb) for r in tables["telemetry"].collect()}
+    for r in want:
+        key = r.run_id, r.sample_seq
+        assert [got[key][c] for c in same] == [r[c] for c in same]
+        assert list(map(tuple, got[key].compute_apps)) == sorted(apps[key])
+        assert got[key].slot_loads == [n for _, n in sorted(processes[key].items())]
+        assert (got[key].cpu_pct, got[key].load_average, got[key].output_mb) == host.get(key, (None, None, None))
+
+
+def test_any_number_of_encoder_slots(spark):
+    command = ["ffmpeg", "-c:v", "h264_nvenc"]
+    rows = [(1, 1, T0, pid, "ffmpeg", command + ["-i", "a"] * streams + ["x"], 1.0, 1, T0) for pid, streams in ((9, 3), (5, 1), (7, 2))]
+    df = spark.createDataFrame(rows + [(1, 2, T0, 5, "bash", None, 1.0, 1, T0)], "run_id bigint, sample_seq bigint, ts timestamp, "
+                               "pid bigint, name string, cmdline array<string>, cpu_pct double, rss_bytes bigint, created_at timestamp")
+    assert sorted(map(tuple, probes.encoder_load(df, slots=4).collect())) == [(1, 1, 1, 2, 3, 0, 6, 3), (1, 2, 0, 0, 0, 0, 0, 0)]
+    assert sorted(map(tuple, probes.encoder_load(df).collect())) == [(1, 1, 1, 2, 6, 3), (1, 2, 0, 0, 0, 0)]
