@@ -75,6 +75,24 @@ def performance_grade(runs: DataFrame, telemetry: DataFrame, output_files: DataF
     return performance_grade_from(grade_inputs(telemetry), success, runs)
 
 
+def missing_reading_effect(runs: DataFrame, telemetry: DataFrame, output_files: DataFrame) -> DataFrame:
+    """Each run's grade with missing readings skipped and with them counted as 0, and how many are missing."""
+    util, temp = F.col("gpu_util_pct"), F.col("temp_c")
+    stats = distinct_samples(telemetry).groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("samples"), F.count_if(util.isNull()).alias("util_missing"), F.count_if(temp.isNull()).alias("temp_missing"),
+        F.avg(util).alias("util_mean"), F.max("total_streams").alias("streams_max"), F.max(temp).alias("temp_max"),
+        F.avg(F.coalesce(util, F.lit(0.0))).alias("zero_util_mean"), F.max(F.coalesce(temp, F.lit(0))).cast("bigint").alias("zero_temp_max"))
+    graded = performance_grade_from(stats, encoder_success(stream_status(output_files), runs), runs)
+    joined = graded.join(stats.drop("util_mean", "streams_max", "temp_max"), "run_id", "left")
+    # Only utilisation and temperature change, so the other points stay.
+    score = (F.col("success_score") + F.col("streams_score") + band(F.col("zero_util_mean"), UTIL_BANDS)
+             + band(F.col("zero_temp_max"), TEMP_BANDS, at_least=False)).cast("bigint")
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    return joined.withColumn("zero_score", score).select(
+        "run_id", count("samples"), count("util_missing"), count("temp_missing"), "util_mean", "zero_util_mean", "temp_max",
+        "zero_temp_max", "total_score", "zero_score", "grade", grade_letter(F.col("zero_score")).alias("zero_grade"))
+
+
 OWNED_PLAYLIST_RE = r"^output/nvenc([1-9][0-9]*)/stream([0-9]+)/playlist\.m3u8$"
 PASS_RATE = 95
 GOOD_RATE = 85

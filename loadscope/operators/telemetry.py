@@ -17,6 +17,18 @@ from loadscope.functions.columns import SAMPLE_KEY, distinct_samples, seconds_be
 from loadscope.functions.ordering import blocked_count_before, blocked_position
 
 
+#: Readings that the monitor counts as 0 in its own summary when a probe failed.
+READINGS = ("gpu_util_pct", "vram_used_mb", "temp_c", "power_w")
+
+
+def counted_samples(telemetry: DataFrame, missing: str = "skip") -> DataFrame:
+    """Each sample once; ``missing`` readings stay NULL, which statistics ``skip``, or count as ``zero``."""
+    if missing not in ("skip", "zero"):
+        raise ValueError(f"missing is 'skip' or 'zero', not {missing!r}")
+    samples = distinct_samples(telemetry)
+    return samples if missing == "skip" else samples.fillna(0, [c for c in READINGS if c in samples.columns])
+
+
 def util_aggs() -> list[Column]:
     return [
         F.count("gpu_util_pct").alias("util_n"),
@@ -72,19 +84,19 @@ def growth_aggs() -> list[Column]:
     ]
 
 
-def gpu_util_stats(telemetry: DataFrame) -> DataFrame:
+def gpu_util_stats(telemetry: DataFrame, missing: str = "skip") -> DataFrame:
     """Per run: count, mean, max, min and sample standard deviation of GPU utilisation."""
-    return distinct_samples(telemetry).groupBy("run_id").agg(*util_aggs())
+    return counted_samples(telemetry, missing).groupBy("run_id").agg(*util_aggs())
 
 
-def memory_stats(telemetry: DataFrame) -> DataFrame:
+def memory_stats(telemetry: DataFrame, missing: str = "skip") -> DataFrame:
     """Per run: mean and peak VRAM in MB and in percent of total VRAM (never host RAM)."""
-    return distinct_samples(telemetry).groupBy("run_id").agg(*memory_aggs())
+    return counted_samples(telemetry, missing).groupBy("run_id").agg(*memory_aggs())
 
 
-def thermal_power_stats(telemetry: DataFrame) -> DataFrame:
+def thermal_power_stats(telemetry: DataFrame, missing: str = "skip") -> DataFrame:
     """Per run: mean and peak GPU temperature and power draw."""
-    return distinct_samples(telemetry).groupBy("run_id").agg(*thermal_aggs())
+    return counted_samples(telemetry, missing).groupBy("run_id").agg(*thermal_aggs())
 
 
 def concurrency_stats(telemetry: DataFrame) -> DataFrame:
@@ -92,9 +104,9 @@ def concurrency_stats(telemetry: DataFrame) -> DataFrame:
     return distinct_samples(telemetry).groupBy("run_id").agg(*concurrency_aggs())
 
 
-def load_ratios(telemetry: DataFrame) -> DataFrame:
+def load_ratios(telemetry: DataFrame, missing: str = "skip") -> DataFrame:
     """Per run: share of samples above 50 % utilisation and share with both encoders loaded."""
-    return distinct_samples(telemetry).groupBy("run_id").agg(*ratio_aggs())
+    return counted_samples(telemetry, missing).groupBy("run_id").agg(*ratio_aggs())
 
 
 def output_growth(telemetry: DataFrame) -> DataFrame:
@@ -106,10 +118,10 @@ def output_growth(telemetry: DataFrame) -> DataFrame:
     return telemetry.groupBy("run_id").agg(*growth_aggs())
 
 
-def util_by_load(telemetry: DataFrame) -> DataFrame:
+def util_by_load(telemetry: DataFrame, missing: str = "skip") -> DataFrame:
     """Per run and concurrent-stream count: samples and mean/min/max utilisation."""
     return (
-        distinct_samples(telemetry)
+        counted_samples(telemetry, missing)
         .groupBy("run_id", "total_streams")
         .agg(
             F.count(F.lit(1)).alias("samples"),

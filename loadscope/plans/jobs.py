@@ -311,6 +311,11 @@ def performance_grade(spark: SparkSession, base_dir: str) -> DataFrame:
     return sc.performance_grade(t.runs, t.telemetry, t.output_files)
 
 
+def missing_reading_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return sc.missing_reading_effect(t.runs, t.telemetry, t.output_files)
+
+
 def load_test_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """The after-test audit, written as a per-run summary table and read back."""
     t = Tables(spark, base_dir)

@@ -352,3 +352,13 @@ def test_job_sheet_odd_resolutions_and_bitrates(spark):
         row = planning.job_parameters(runs).first()
         assert (row.width, row.height, row.bitrate_kbps) == want, (res, bitrate)
         assert (row.preset, row.fps, row.segment_s) == ("p4", 25, 4)
+
+
+def test_missing_readings_are_skipped_or_count_as_zero(spark):
+    df = spark.createDataFrame([(1, 1, 60.0, None), (1, 2, None, 80), (1, 2, None, 80)],
+                               "run_id bigint, sample_seq bigint, gpu_util_pct double, temp_c bigint").withColumn("power_w", F.lit(1.0))
+    assert telemetry.gpu_util_stats(df).first()[1:5] == (1, 60.0, 60.0, 60.0)
+    assert telemetry.gpu_util_stats(df, missing="zero").first()[1:5] == (2, 30.0, 60.0, 0.0)
+    assert telemetry.thermal_power_stats(df, missing="zero").first().temp_mean == 40.0
+    with pytest.raises(ValueError):
+        telemetry.memory_stats(df, missing="none")

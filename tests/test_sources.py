@@ -75,6 +75,20 @@ def test_scan_inventory_keeps_empty_files_and_folders(spark, tmp_path):
     }
 
 
+def test_deep_directories_are_listed_by_many_tasks(spark, tmp_path):
+    for i in range(40):
+        folder = tmp_path / "run" / "output" / "deep" / f"stream{i:03}"
+        folder.mkdir(parents=True)
+        (folder / "playlist.m3u8").write_text("x" * i)
+    roots = spark.createDataFrame([(1, f"{tmp_path}/run"), (2, f"{tmp_path}/none")], "run_id bigint, root string")
+    listing = inventory.scan_inventory(roots, parallelism=8)
+    found = {r.path: r.size_bytes for r in listing.collect()}
+    assert found == {"output": 0, "output/deep": 0, **{f"output/deep/stream{i:03}": 0 for i in range(40)},
+                     **{f"output/deep/stream{i:03}/playlist.m3u8": i for i in range(40)}}
+    writers = listing.where("path LIKE '%.m3u8'").select(F.input_file_name()).distinct().count()
+    assert writers == 8
+
+
 def test_runner_csv_quarantines_unparsable_times(spark, tmp_path):
     folder = tmp_path / "csv" / "run_id=3"
     folder.mkdir(parents=True)
