@@ -22,43 +22,53 @@ UNDER_STREAM_DIR_RE = r"^(output/nvenc[12]/stream[^/]*)/"
 PLAYLIST = "playlist.m3u8"
 
 
+def _per_directory(output_files: DataFrame) -> DataFrame:
+    """One row per run and stream directory, and one per run for all other files (``_dir`` NULL).
+
+    A directory's own row and those of the files below it share its path, so one
+    aggregate brings them together; ``listed`` tells whether it has a row of its own.
+    """
+    path, is_file = F.col("path"), ~F.col("is_dir")
+    own = F.when(F.col("is_dir") & path.rlike(STREAM_DIR_RE), path)
+    holder = F.when(is_file & path.rlike(UNDER_STREAM_DIR_RE), F.regexp_extract(path, UNDER_STREAM_DIR_RE, 1))
+    size = F.when(is_file, F.col("size_bytes"))
+    return output_files.select(
+        "run_id", F.coalesce(own, holder).alias("_dir"), own.isNotNull().alias("_own"), size.alias("_size"),
+        F.when(path.startswith("output/"), size).alias("_output"),
+        F.when(path == F.concat(holder, F.lit("/" + PLAYLIST)), size).alias("_playlist"),
+    ).groupBy("run_id", "_dir").agg(
+        F.bool_or("_own").alias("listed"), F.coalesce(F.sum("_size"), F.lit(0)).cast("bigint").alias("dir_bytes"),
+        F.max("_playlist").alias("playlist_bytes"), F.sum("_output").alias("_output_bytes"))
+
+
 def stream_status(output_files: DataFrame) -> DataFrame:
     """Per stream directory of encoders 1 and 2: non-empty playlist present, and bytes below it."""
-    files = output_files
-    dirs = files.where(F.col("is_dir") & F.col("path").rlike(STREAM_DIR_RE)).select(
+    name = F.regexp_extract("_dir", STREAM_DIR_RE, 2)
+    number = F.substring(name, 7, 1 << 30)
+    return _per_directory(output_files).where("listed AND _dir IS NOT NULL").select(
         "run_id",
-        F.regexp_extract("path", STREAM_DIR_RE, 1).cast("bigint").alias("encoder_id"),
-        F.regexp_extract("path", STREAM_DIR_RE, 2).alias("dir_name"),
-        F.col("path").alias("_dir"),
-    )
-    rest = F.substring(F.col("dir_name"), 7, 1 << 30)
-    dirs = dirs.withColumn("stream_id", F.when(rest.rlike(r"^[0-9]+$"), rest.try_cast("bigint")))
-    below = (
-        files.where(~F.col("is_dir") & F.col("path").rlike(UNDER_STREAM_DIR_RE))
-        .select(
-            "run_id",
-            F.regexp_extract("path", UNDER_STREAM_DIR_RE, 1).alias("_dir"),
-            "path",
-            "size_bytes",
-        )
-        .groupBy("run_id", "_dir")
-        .agg(
-            F.sum("size_bytes").alias("dir_bytes"),
-            F.max(F.when(F.col("path") == F.concat(F.col("_dir"), F.lit("/" + PLAYLIST)), F.col("size_bytes")))
-            .alias("playlist_bytes"),
-        )
-    )
-    return dirs.join(below, ["run_id", "_dir"], "left").select(
-        "run_id",
-        "encoder_id",
-        "dir_name",
-        "stream_id",
+        F.regexp_extract("_dir", STREAM_DIR_RE, 1).cast("bigint").alias("encoder_id"),
+        name.alias("dir_name"),
+        F.when(number.rlike(r"^[0-9]+$"), number.try_cast("bigint")).alias("stream_id"),
         "playlist_bytes",
         F.coalesce(F.col("playlist_bytes") > 0, F.lit(False)).alias("ok"),
-        F.coalesce(F.col("dir_bytes"), F.lit(0)).cast("bigint").alias("dir_bytes"),
+        "dir_bytes",
     )
 
 
+def output_findings(output_files: DataFrame) -> DataFrame:
+    """Per run, from one pass over the listing: each encoder's ok and failed directories and success rate, and all output bytes."""
+    ok = F.coalesce(F.col("playlist_bytes") > 0, F.lit(False))
+    columns = []
+    for e in ENCODERS:
+        mine = F.col("listed") & F.col("_dir").startswith(f"output/nvenc{e}/")
+        columns += [F.count_if(mine & ok).alias(f"enc{e}_ok"), F.count_if(mine & ~ok).alias(f"enc{e}_failed")]
+    rates = [F.coalesce(F.lit(100.0) * F.col(f"enc{e}_ok") / F.nullif(F.col(f"enc{e}_ok") + F.col(f"enc{e}_failed"), F.lit(0)), F.lit(0.0))
+             .alias(f"enc{e}_rate") for e in ENCODERS]
+    return _per_directory(output_files).groupBy("run_id").agg(
+        *columns, F.sum("_output_bytes").alias("output_bytes")).select("*", *rates)
+
+
 def encoder_spine(runs: DataFrame) -> DataFrame:
     """Every run with encoders 1 and 2, so an encoder without directories still reports."""
     encoders = F.array(*[F.lit(e).cast("bigint") for e in ENCODERS])

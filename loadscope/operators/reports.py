@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from loadscope.functions.columns import (
     DEFAULT_BITRATE, DEFAULT_FPS, DEFAULT_RESOLUTION, distinct_samples, resolved_streams,
 )
-from loadscope.operators.logs import dropped_frames, encoding_speed, log_health
-from loadscope.operators.outputs import encoder_success, log_file_sizes, output_bytes, stream_status
-from loadscope.operators.scoring import expected_success, performance_grade_from
+from loadscope.operators.logs import log_findings
+from loadscope.operators.outputs import log_file_sizes, output_bytes, output_findings
+from loadscope.operators.scoring import expected_success, with_grade
 
 TELEMETRY_SECTION = [
     "samples", "util_mean", "util_max", "util_min", "util_std", "vram_mean_mb", "vram_max_mb", "temp_mean",
@@ -59,40 +59,20 @@ REPORT_COLUMNS = [
 
 def run_analysis_report(runs: DataFrame, telemetry: DataFrame, output_files: DataFrame,
                         log_lines: DataFrame) -> DataFrame:
-    """The post-run analysis for every run: telemetry statistics, output audit, log findings, grade."""
-    tel = telemetry_section(telemetry)
-    success = encoder_success(stream_status(output_files), runs)
-    enc = _per_encoder(success, ["ok", "failed", "rate"])
-    health = log_health(log_lines, output_files)
-    speed = encoding_speed(log_lines)
-    drops = dropped_frames(log_lines)
-    logs = health.join(speed, ["run_id", "encoder_id"], "full").join(drops, ["run_id", "encoder_id"], "full")
-    logs = _per_encoder(logs, ["has_errors", "warnings", "speed_mean", "drop_max"])
-    stats = tel.select("run_id", "util_mean", "streams_max", "temp_max")
-    grade = performance_grade_from(stats, success, runs).select("run_id", "total_score", "grade")
-    ob = output_bytes(output_files)
-    j = (
-        runs.select("run_id")
-        .join(tel, "run_id", "left")
-        .join(enc, "run_id", "left")
-        .join(logs, "run_id", "left")
-        .join(ob, "run_id", "left")
-        .join(grade, "run_id", "left")
-    )
-    return j.select(
-        "run_id",
-        F.coalesce("samples", F.lit(0)).cast("bigint").alias("samples"),
-        *[F.col(c) for c in TELEMETRY_SECTION[1:]],
-        *[F.col(f"enc{e}_{c}").cast(t).alias(f"enc{e}_{c}")
-          for e in (1, 2) for c, t in (("ok", "bigint"), ("failed", "bigint"), ("rate", "double"))],
-        *[F.col(f"enc{e}_has_errors") for e in (1, 2)],
-        *[F.col(f"enc{e}_warnings").cast("bigint").alias(f"enc{e}_warnings") for e in (1, 2)],
-        *[F.col(f"enc{e}_speed_mean") for e in (1, 2)],
-        *[F.col(f"enc{e}_drop_max").cast("bigint").alias(f"enc{e}_drop_max") for e in (1, 2)],
-        (F.coalesce("output_bytes", F.lit(0)) / F.lit(1048576.0)).alias("output_mb"),
-        "total_score",
-        "grade",
-    ).select(*REPORT_COLUMNS)
+    """The post-run analysis for every run: telemetry statistics, output audit, log findings, grade.
+
+    Each table is read once and reduced to a row per run before the joins.
+    """
+    logs = _per_encoder(log_findings(log_lines), ["has_errors", "warnings", "speed_mean", "drop_max"])
+    j = runs.select("run_id")
+    for section in (telemetry_section(telemetry), output_findings(output_files), logs):
+        j = j.join(section, "run_id", "left")
+    counts = ["samples", *[f"enc{e}_{c}" for e in (1, 2) for c in ("ok", "failed")]]
+    return with_grade(j).withColumns({
+        **{c: F.coalesce(c, F.lit(0)).cast("bigint") for c in counts},
+        **{f"enc{e}_rate": F.coalesce(f"enc{e}_rate", F.lit(0.0)) for e in (1, 2)},
+        "output_mb": F.coalesce("output_bytes", F.lit(0)) / F.lit(1048576.0),
+    }).select(*REPORT_COLUMNS)
 
 
 def nested_report(flat: DataFrame) -> DataFrame:

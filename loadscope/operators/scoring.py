@@ -50,23 +50,25 @@ def success_by_run(success: DataFrame) -> DataFrame:
     )
 
 
+SCORES = ("util_score", "success_score", "streams_score", "temp_score")
+
+
+def with_grade(measured: DataFrame) -> DataFrame:
+    """Add the mean success rate, the four scores, their total and the letter to rows of measures per run."""
+    rate = lambda e: F.coalesce(f"enc{e}_rate", F.lit(0.0))
+    return measured.withColumn("success_mean", (rate(1) + rate(2)) / 2).withColumns({
+        "util_score": band(F.col("util_mean"), UTIL_BANDS),
+        "success_score": band(F.col("success_mean"), SUCCESS_BANDS),
+        "streams_score": band(F.col("streams_max"), STREAMS_BANDS),
+        "temp_score": band(F.col("temp_max"), TEMP_BANDS, at_least=False),
+    }).withColumn("total_score", sum(F.col(c) for c in SCORES).cast("bigint")).withColumn("grade", grade_letter(F.col("total_score")))
+
+
 def performance_grade_from(stats: DataFrame, success: DataFrame, runs: DataFrame) -> DataFrame:
-    s = success_by_run(success)
-    j = runs.select("run_id").join(stats, "run_id", "left").join(s, "run_id", "left")
-    success_mean = (F.coalesce("enc1_rate", F.lit(0.0)) + F.coalesce("enc2_rate", F.lit(0.0))) / 2
-    scored = j.select(
-        "run_id",
-        F.col("util_mean").cast("double"),
-        success_mean.alias("success_mean"),
-        F.col("streams_max").cast("bigint"),
-        F.col("temp_max").cast("bigint"),
-        band(F.col("util_mean"), UTIL_BANDS).alias("util_score"),
-        band(success_mean, SUCCESS_BANDS).alias("success_score"),
-        band(F.col("streams_max"), STREAMS_BANDS).alias("streams_score"),
-        band(F.col("temp_max"), TEMP_BANDS, at_least=False).alias("temp_score"),
-    )
-    total = F.col("util_score") + F.col("success_score") + F.col("streams_score") + F.col("temp_score")
-    return scored.withColumn("total_score", total.cast("bigint")).withColumn("grade", grade_letter(F.col("total_score")))
+    joined = runs.select("run_id").join(stats, "run_id", "left").join(success_by_run(success), "run_id", "left")
+    return with_grade(joined).select(
+        "run_id", F.col("util_mean").cast("double"), "success_mean", F.col("streams_max").cast("bigint"),
+        F.col("temp_max").cast("bigint"), *SCORES, "total_score", "grade")
 
 
 def performance_grade(runs: DataFrame, telemetry: DataFrame, output_files: DataFrame) -> DataFrame:

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import pytest
 
+from loadscope.operators import reports
 from loadscope.plans import jobs
 from loadscope.plans.reference_sql import reference_sql
+from loadscope.sources.tables import read_table
 
 FILE_FED = {
     "telemetry_import", "runner_log_import", "telemetry_stream_ingest", "live_status", "running_summary",
@@ -37,3 +39,9 @@ def test_statistics_filter_and_prune_at_the_scan(spark, data_root):
     stats = jobs.gpu_util_stats(spark, f"{data_root}/sf0.001")
     scan = stats._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<run_id:bigint,sample_seq:bigint,gpu_util_pct:double>" in scan
+
+
+def test_report_reads_each_table_once(spark, data_root):
+    tables = [read_table(spark, f"{data_root}/sf0.001", name) for name in ("runs", "telemetry", "output_files", "log_lines")]
+    plan = reports.run_analysis_report(*tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 4
