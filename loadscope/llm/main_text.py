@@ -22,8 +22,10 @@ from loadscope.llm.columns import strings
 
 EXAMPLE_PAGES = 500
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
-                 r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>", re.S)
+#: Comments, declarations and tags.  As in browsers, a quote opens a value only after an equals sign, a value runs to
+#: the next quote of its kind, and what the page's end cuts off still counts as a tag.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)(
+    (?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+))?+)*+)(?:>|\Z)""", re.S | re.X)
 NAMES = re.compile(r"\b(?:class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.I)
 #: Elements without content, such that only their own closing tag ends, and others whose content is no text of the page.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -94,10 +96,10 @@ class Page:
             if not m:
                 break
             pos = m.end()
-            name = m[2] or m[5]
+            name = m[2]
             if not name:
                 continue
-            name, closing = name.lower(), m[1] or m[4]
+            name, closing = name.lower(), m[1]
             if name in INLINE:
                 if name == "a":
                     in_link = not closing
@@ -117,7 +119,7 @@ class Page:
                     del stack[at:]
                 continue
             if name in SKIPPED:
-                if not (m[3] or m[6] or "").endswith("/"):
+                if not m[3].endswith("/"):
                     pos = end_of_skipped(name, html, pos)
                 continue
             if name in VOID:
@@ -130,7 +132,7 @@ class Page:
                         break
                     if self.tag[stack[i]] not in ("p", "li", "dt", "dd", "td", "th", "tr"):
                         break
-            names = re.split(r"[^a-z]+", " ".join(x[1] or "hidden" for x in NAMES.finditer(m[3] or m[6] or "")).lower())
+            names = re.split(r"[^a-z]+", " ".join(x[1] or "hidden" for x in NAMES.finditer(m[3])).lower())
             self.tag.append(name)
             self.parent.append(stack[-1])
             self.around.append(sum(n in AROUND for n in names))

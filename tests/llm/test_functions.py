@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -120,3 +121,14 @@ def test_page_keeps_formulas_and_text_after_open_elements():
     assert blocks("<div><svg><foreignObject><p>x</p></foreignObject><text>y</text></svg>b</div>") == ["b"]
     assert blocks("<p>a</p><canvas><div>b</div><canvas>x</canvas><p>c</p>") == ["a", "b", "c"]
     assert blocks("<p>a</p><script>x<p>b</p>") == ["a"]
+
+
+def test_stray_quotes_do_not_swallow_text():
+    blocks = lambda html: [text for _, text in Page(html).blocks]
+    assert blocks('<p title="5" tall">First</p><p title="6" tall">Second</p>') == ["First", "Second"]
+    assert blocks("<p a = 'x > y' b=\">\" c=d'e>one</p><p =\"x\">two</p><p a=>three</p><p a=\"b\"c='d'/>four<p it's>five") == [
+        "one", "two", "three", "four", "five"]
+    started = time.perf_counter()
+    assert len(blocks('<p a" b>x</p>' * 10_000 + "<a " * 100_000)) == 10_000
+    assert len(blocks("<p a='x\">y</p>" * 10_000 + '<p "=">' * 10_000)) > 0
+    assert time.perf_counter() - started < 10

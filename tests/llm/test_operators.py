@@ -158,3 +158,21 @@ def test_pipeline_stages(spark, docs, tmp_path):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, str(tmp_path)).columns == docs.columns, name
     assert [r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()] in ([3], [None])
+
+
+def test_the_article_of_a_page_is_kept_whole(spark):
+    """Made-up pages with usual and with plain markup; what surrounds the article goes."""
+    r = random.Random(5)
+    prose = lambda: " ".join(r.choice(PROSE.split()) for _ in range(30)) + "."
+    around = ("<nav class=menu><ul><li><a href=/a>Home</a></li><li><a href=/b>News</a></li></ul></nav>",
+              "<aside class='sidebar'><h3>Related</h3><ul><li><a href=/c>More</a></li></ul></aside><footer><p>Copyright 2026</p></footer>")
+    pages = []
+    for i in range(20):
+        parts = [prose() for _ in range(2 + i % 4)]
+        body = "".join(f'<p title="{k}" tall">{part}</p>' for k, part in enumerate(parts))
+        element = ("<article>", "</article>") if i % 2 else ("<div class=content>", "</div>")
+        pages.append((i, f"<html><body>{around[0]}{element[0]}<h1>Title {i}</h1>{body}{element[1]}{around[1]}</body></html>",
+                      "\n\n".join([f"Title {i}", *parts])))
+    df = spark.createDataFrame(pages, "id int, html string, want string")
+    got = df.select("want", main_text.main_text(spark, F.col("html")).alias("text")).collect()
+    assert [r.text for r in got] == [r.want for r in got]
