@@ -78,7 +78,10 @@ def normalize_timeline(frames: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def resample_frames(normalized: DataFrame, runs: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
-    """Map frames onto fixed-rate slots; the last frame in a slot wins and repeats through empty slots."""
+    """Map frames onto fixed-rate slots; the last frame in a slot wins and repeats through empty slots.
+
+    Long gaps are cut into blocks before they are filled, so no row holds all their slots.
+    """
     fps = runs.select("run_id", F.coalesce("fps", F.lit(DEFAULT_FPS)).cast("bigint").alias("_fps"))
     slot = F.expr(f"(2 * pts_us * _fps + {US}) div {2 * US}")
     occupied = (
@@ -96,8 +99,11 @@ def resample_frames(normalized: DataFrame, runs: DataFrame, block: int = DEFAULT
     firsts = firsts.withColumn("_next_blk", F.lead("_first").over(w_b)).select(*STREAM, "_blk", "_next_blk")
     nxt = F.coalesce(F.col("_next_in"), F.col("_next_blk"))
     last = F.when(nxt.isNotNull(), nxt - 1).otherwise(F.col("slot"))
-    spans = with_next.join(firsts, [*STREAM, "_blk"]).select(
-        *STREAM, F.col("slot").alias("_own"), "frame_idx", F.explode(F.sequence("slot", last)).alias("slot"))
+    part = lambda slot: F.floor(slot / F.lit(block)).cast("bigint")
+    parts = with_next.join(firsts, [*STREAM, "_blk"]).select(
+        *STREAM, F.col("slot").alias("_own"), last.alias("_last"), "frame_idx", F.explode(F.sequence(part(F.col("slot")), part(last))).alias("_part"))
+    spans = parts.select(*STREAM, "_own", "frame_idx", F.explode(F.sequence(
+        F.greatest("_own", F.col("_part") * block), F.least("_last", (F.col("_part") + 1) * block - 1))).alias("slot"))
     return spans.select(*STREAM, "slot", "frame_idx", (F.col("slot") > F.col("_own")).alias("repeated"))
 
 

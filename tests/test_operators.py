@@ -362,3 +362,12 @@ def test_missing_readings_are_skipped_or_count_as_zero(spark):
     assert telemetry.thermal_power_stats(df, missing="zero").first().temp_mean == 40.0
     with pytest.raises(ValueError):
         telemetry.memory_stats(df, missing="none")
+
+
+def test_a_wrong_late_timestamp_fills_ten_million_slots(spark):
+    frames = spark.createDataFrame([(1, 1, 0, 0), (1, 1, 1, 1_000_000), (1, 1, 2, 10_000_000 * 1_000_000)],
+                                   "run_id bigint, stream_id bigint, frame_idx bigint, pts_us bigint")
+    runs = spark.createDataFrame([(1, 1)], "run_id bigint, fps bigint")
+    slots = timeline.resample_frames(frames, runs)
+    got = slots.groupBy("frame_idx").agg(F.count("slot"), F.min("slot"), F.max("slot"), F.count_if("repeated")).collect()
+    assert sorted(map(tuple, got)) == [(0, 1, 0, 0, 0), (1, 9_999_999, 1, 9_999_999, 9_999_998), (2, 1, 10_000_000, 10_000_000, 0)]
