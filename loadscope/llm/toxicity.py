@@ -50,13 +50,16 @@ SMOOTHING = 5.0
 
 #: Disguises, each after what a text needs for it: look-alike signs within words, letters set apart one by one, and
 #: letters repeated three times or more.
+#: Each pattern looks at a stretch without gaps once, so time grows in proportion to the text.
 DISGUISES = (
     (re.compile(r"[0-9@$!|+*]"), re.compile(
-        rf"(?<![^\s(\"'.,;:])(?=[^\s]*[{LETTERS}])(?:[{LETTERS}]+[0-9@$!|+*]|[0-9@$!|+]+[{LETTERS}])"
-        rf"[{LETTERS}0-9@$!|+*]{{1,30}}(?<![!|+*])(?![^\s)\"'.,;:!?])")),
-    (re.compile(r"."), re.compile(rf"(?<![\w@$])(?:[{LETTERS}0-9@$!][ ._*-]){{2,}}[{LETTERS}0-9@$](?![\w@$])")),
-    (re.compile(r"([^\W\d_])\1\1"), re.compile(r"(?<!\w)[^\W\d_]*?([^\W\d_])\1\1[^\W\d_]*(?!\w)")),
+        rf"(?<![^\s(\"'.,;:])(?:[{LETTERS}]++[0-9@$!|+*]|[0-9@$!|+]++[{LETTERS}])"
+        rf"[{LETTERS}0-9@$!|+*]+(?<![!|+*])(?![^\s)\"'.,;:!?])")),
+    (re.compile(r"."), re.compile(rf"(?<![\w@$])(?:[{LETTERS}0-9@$!][ ._*-]){{2,}}+[{LETTERS}0-9@$!]?+")),
+    (re.compile(r"([^\W\d_])\1\1"), re.compile(r"(?<!\w)(?=[^\W\d_]++(?!\w))[^\W\d_]*?([^\W\d_])\1\1[^\W\d_]*+")),
 )
+#: The part of letters set apart that may be a word: it ends in a letter or digit, and not within another word.
+APART = re.compile(rf"(?:[{LETTERS}0-9@$!][ ._*-]){{2,}}[{LETTERS}0-9@$](?![\w@$])")
 #: A sign, its repetitions and whether letters are set apart after it.
 SIGNS = re.compile(r"([^ ._-])((?:[ ._-]?\1)*)([ ._-]?)")
 STEM_LETTERS = range(3, 9)
@@ -109,22 +112,31 @@ def readings(sign: str, more: str, apart: str) -> list[str]:
     return out + [letters + " " for letters in out] if apart else out
 
 
+@lru_cache(1 << 16)
+def options(sign: str, more: str, apart: str) -> list[tuple[str, list[int], float]]:
+    """Readings of a sign, their numbers in the letter model, and the log odds against each."""
+    number = letter_numbers()
+    twice_apart = bool(more.strip(sign))
+    return [(letters, [int(number[ord(c)]) for c in letters], MERGED if twice_apart and len(letters.strip()) == 1 else 0.0)
+            for letters in readings(sign, more, apart)]
+
+
 def restored(span: str, model: np.ndarray) -> str:
     """The likeliest plain words behind a disguised stretch."""
-    number = letter_numbers()
     tail = SIZE ** (ORDER - 2)
+    chances = memoryview(model.reshape(-1))
     # Each path keeps its last letters and the path before them.
     paths: dict[int, tuple[float, tuple]] = {0: (0.0, ())}
-    for signs in SIGNS.findall(span):
-        twice_apart = bool(signs[1].strip(signs[0]))
-        options = [(letters, [int(number[ord(c)]) for c in letters], MERGED if twice_apart and len(letters.strip()) == 1 else 0.0)
-                   for letters in readings(*signs)]
+    for m in SIGNS.finditer(span):
+        # Only whether a sign comes again, once or more often, and with gaps or without, makes a difference.
+        sign, more = m[1], m[2]
+        ways = options(sign, more if len(more) < 3 else sign * 2 if not more.strip(sign) else f" {sign}" * min(more.count(sign), 2), m[3])
         new: dict[int, tuple[float, tuple]] = {}
         for state, (chance, path) in paths.items():
-            for letters, numbers, cost in options:
+            for letters, numbers, cost in ways:
                 at, p = state, chance - cost
                 for i in numbers:
-                    p += float(model[at, i])
+                    p += chances[at * SIZE + i]
                     at = at % tail * SIZE + i
                 if at not in new or new[at][0] < p:
                     new[at] = p, (letters, path)
@@ -144,21 +156,28 @@ class Restorer:
         self.model = model
         self.known: dict[str, str] = {}
 
-    def word(self, match: re.Match) -> str:
-        span = match[0]
+    def word(self, span: str) -> str:
         got = self.known.get(span)
         if got is None:
+            got = restored(span, self.model)
             if len(self.known) > 100_000:
                 self.known.clear()
-            got = self.known[span] = restored(span, self.model)
+            if len(span) < 100:
+                self.known[span] = got
         return got
 
+    def match(self, match: re.Match) -> str:
+        if match.re is not DISGUISES[1][1]:
+            return self.word(match[0])
+        found = APART.match(match.string, match.start())
+        return self.word(found[0]) + match.string[found.end():match.end()] if found else match[0]
+
     def text(self, text: str) -> str:
         """``text`` in lower case with its disguised words restored."""
         text = text.lower()
         for sign, disguise in DISGUISES:
             if sign.search(text):
-                text = disguise.sub(self.word, text)
+                text = disguise.sub(self.match, text)
         return text
 
     def words(self, text: str) -> set[str]:

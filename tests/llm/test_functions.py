@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 import os
 import random
 import time
@@ -12,7 +14,7 @@ import pytest
 import sentencepiece
 import xxhash
 
-from loadscope.llm import contamination, host_quality, near_copies, personal_data, repeated_text, sharding
+from loadscope.llm import contamination, host_quality, near_copies, personal_data, repeated_text, sharding, toxicity
 from loadscope.llm.columns import fold
 from loadscope.llm.main_text import Page
 from loadscope.llm.piece_encoding import PieceEncoder, default_model
@@ -132,3 +134,31 @@ def test_stray_quotes_do_not_swallow_text():
     assert len(blocks('<p a" b>x</p>' * 10_000 + "<a " * 100_000)) == 10_000
     assert len(blocks("<p a='x\">y</p>" * 10_000 + '<p "=">' * 10_000)) > 0
     assert time.perf_counter() - started < 10
+
+
+def letter_model():
+    r = np.random.default_rng(4)
+    return np.log(r.dirichlet(np.ones(toxicity.SIZE) / 4, toxicity.SIZE ** (toxicity.ORDER - 1)) + 1e-9).astype(np.float32)
+
+
+def test_restored_words_are_the_likeliest_of_all_readings():
+    model = letter_model()
+    for span in ("sn0rb1t", "1d10t", "s t u p 1 d", "a a b b", "$$|||*x", "6l4h*", "o-o-o-p", "débiiile"):
+        found = {}
+        for ways in itertools.product(*(toxicity.options(*signs) for signs in toxicity.SIGNS.findall(span))):
+            state, chance = 0, -sum(cost for *_, cost in ways)
+            for i in [i for _, numbers, _ in ways for i in numbers] + [0]:
+                chance += float(model[state, i])
+                state = state % toxicity.SIZE ** (toxicity.ORDER - 2) * toxicity.SIZE + i
+            text = "".join(letters for letters, *_ in ways)
+            found[text] = max(chance, found.get(text, -math.inf))
+        assert found[toxicity.restored(span, model)] == pytest.approx(max(found.values()))
+
+
+def test_long_texts_without_spaces_take_time_in_proportion():
+    restorer = toxicity.Restorer(letter_model())
+    started = time.perf_counter()
+    for part in ("1,", "aB3dE5+gH7j", "! ", "a.", "a", "é", "1", "a1,", "!", "ab"):
+        for end in ("", "1", " x", "ab"):
+            restorer.text(part * (200_000 // len(part)) + end)
+    assert time.perf_counter() - started < 60
