@@ -24,6 +24,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from loadscope.llm.columns import stored
 
 BLOCK_CHARS = 8 << 20
+#: Text whose arcs make up one part of the automaton.
+PART_CHARS = 32 << 20
 #: How far the pairs of a state are trusted, and the number of readings for half of that trust.
 TRUST = 0.5
 HALF_TRUST = 3.0
@@ -39,10 +41,13 @@ def pack(id_type: pa.DataType):
         ids, texts, learn, size = [], [], [], 0
 
         def block() -> pa.RecordBatch:
-            key = xxhash.xxh64_intdigest(repr((ids, [len(t) for t in texts])).encode()) >> 1
+            # Only blocks of equal documents share a key, and these ask for the same arcs.
+            key = xxhash.xxh3_128(repr((ids, [len(t) for t in texts])).encode())
+            for text in texts:
+                key.update(text)
             data = zstandard.compress(b"".join(texts), 6)
             return pa.RecordBatch.from_arrays(
-                [pa.array([key], pa.int64()), pa.array([ids], pa.list_(id_type)),
+                [pa.array([key.digest()], pa.binary()), pa.array([ids], pa.list_(id_type)),
                  pa.array([[len(t) for t in texts]], pa.list_(pa.int32())), pa.array([learn], pa.list_(pa.bool_())),
                  pa.array([data], pa.binary())], ["block", "ids", "sizes", "learn", "data"])
 
@@ -94,7 +99,7 @@ def questions(parts_log2: int):
                 pieces = [(p, a, b) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([p for p, _, _ in pieces], pa.int32()),
-                     pa.array([block["block"]] * len(pieces), pa.int64()),
+                     pa.array([block["block"]] * len(pieces), pa.binary()),
                      pa.array([arcs[a:b].tobytes() for _, a, b in pieces], pa.binary()),
                      pa.array([zstandard.compress(seen[a:b].tobytes(), 1) for _, a, b in pieces], pa.binary())],
                     ["part", "block", "arcs", "seen"])
@@ -141,11 +146,14 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     kind = docs.schema[id_col].dataType
     name = kind.simpleString()
     blocks = stored(docs.select(id_col, text_col, learn.alias("learn")).mapInArrow(
-        pack(to_arrow_type(kind)), f"block bigint, ids array<{name}>, sizes array<int>, learn array<boolean>, data binary"),
+        pack(to_arrow_type(kind)), f"block binary, ids array<{name}>, sizes array<int>, learn array<boolean>, data binary"),
         "text_blocks")
-    parts_log2 = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1, 1).bit_length()
-    told = stored(blocks.mapInArrow(questions(parts_log2), "part int, block bigint, arcs binary, seen binary")
-                  .groupBy("part").applyInArrow(answers, "block bigint, part int, counts binary, tokens bigint, words bigint"),
+    # The range of hashes is cut finer as the corpus grows, so that a part's arcs fit in one task.
+    size = blocks.agg(F.sum(F.reduce("sizes", F.lit(0).cast("bigint"), lambda a, b: a + b))).first()[0] or 0
+    least = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PART_CHARS)
+    parts_log2 = max(least - 1, 1).bit_length()
+    told = stored(blocks.mapInArrow(questions(parts_log2), "part int, block binary, arcs binary, seen binary")
+                  .groupBy("part").applyInArrow(answers, "block binary, part int, counts binary, tokens bigint, words bigint"),
                   "arc_counts")
     tokens, words = told.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
@@ -176,3 +177,34 @@ def test_the_article_of_a_page_is_kept_whole(spark):
     df = spark.createDataFrame(pages, "id int, html string, want string")
     got = df.select("want", main_text.main_text(spark, F.col("html")).alias("text")).collect()
     assert [r.text for r in got] == [r.want for r in got]
+
+
+@pytest.mark.parametrize("block_chars", [1, 60, 1 << 20])
+def test_scores_equal_one_walk_from_left_to_right(spark, monkeypatch, block_chars):
+    """Also for documents with equal ids and sizes but other words, which fill blocks of their own."""
+    monkeypatch.setattr(language_model, "BLOCK_CHARS", block_chars)
+    r = random.Random(6)
+    rows = [(i % 7, " ".join(r.choice(["aa", "bb", "Cc", "dd", "ee"]) for _ in range(6)), i % 3 != 0) for i in range(60)]
+    rows += [(8, None, True), (9, "never seen", False), (None, "aa\tbb", True), rows[0]]
+    end = None
+    tokens = lambda text: [*(text or "").lower().split(), end]
+    read, pairs = Counter(), Counter()
+    for _, text, learn in rows:
+        if learn:
+            words = tokens(text)
+            read.update(words)
+            pairs.update(zip([end, *words], words))
+    total, distinct = sum(read.values()), len(read)
+    want = []
+    for doc_id, text, _ in rows:
+        state, base, score = end, 0.0, 0.0
+        for word in tokens(text):
+            single = (read[word] + 1) / (total + distinct + 1)
+            trust = language_model.TRUST * read[state] / (read[state] + language_model.HALF_TRUST)
+            base += math.log10(single)
+            score += math.log10(trust * pairs[state, word] / max(read[state], 1) + (1 - trust) * single)
+            state = word
+        want.append((str(doc_id), len(tokens(text)), sum(read[w] > 0 for w in tokens(text)), total, round(base, 6), round(score, 6)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, learn boolean").repartition(4)
+    got = language_model.score_texts(docs, F.col("learn")).collect()
+    assert sorted(want) == sorted((str(r.doc_id), *r[1:4], round(r.base_score, 6), round(r.score, 6)) for r in got)
