@@ -100,11 +100,55 @@ def test_long_secrets_are_proposed_whole():
 def test_edited_passages_are_found():
     r = random.Random(3)
     passage = " ".join("".join(r.choice("aeiouthnrs") for _ in range(r.randint(2, 8))) for _ in range(40))
-    index = contamination.Passages.of([(7, passage), (8, "short")], contamination.GRAM, contamination.EDIT_RATE)
-    known = np.ones(1 << contamination.FILTER_BITS, bool)
+    index = contamination.indexed([passage, "short"])
     edited = passage[:50] + "X" + passage[52:120] + passage[122:]
     texts = ["", "before " + passage.upper() + " after", "so " + edited, passage[:len(passage) // 2]]
-    assert contamination.search(texts, index, contamination.GRAM, known) == {(1, 0): 0, (2, 0): 4}
+    assert contamination.search(texts, index) == {(1, 0): 0, (2, 0): 4}
+
+
+def fewest_edits(passage, text):
+    """Edits between a passage and any part of a text, by the full table."""
+    row = [0] * (len(text) + 1)
+    for i, c in enumerate(passage, 1):
+        new = [i]
+        for j, d in enumerate(text, 1):
+            new.append(min(row[j - 1] + (c != d), row[j] + 1, new[-1] + 1))
+        row = new
+    return min(row)
+
+
+def test_found_passages_equal_full_alignment(monkeypatch):
+    monkeypatch.setattr(contamination, "SLICE_SHARED", 50)
+    r = random.Random(7)
+    letters = lambda n: "".join(r.choice("abcdefgh") for _ in range(n))
+    opening = letters(30)
+    passages = [letters(n) for n in (12, 17, 20, 23, 24, 34, 35, 50, 90)] + [opening + letters(n) for n in (20, 40, 60)]
+    texts = []
+    for passage in passages * 4:
+        text = list(passage)
+        for _ in range(r.randrange(5)):
+            text[r.randrange(len(text))] = r.choice(["", "x", letters(1) + "x"])
+        texts.append(letters(r.randrange(30)) + "".join(text) + letters(r.randrange(30)) + opening * r.randrange(2))
+    want = {(n, i): cost for n, text in enumerate(texts) for i, passage in enumerate(passages)
+            if (cost := fewest_edits(passage, text)) <= int(contamination.EDIT_RATE * len(passage))}
+    assert contamination.search(texts, contamination.indexed(passages)) == want
+    assert len(want) > 20
+
+
+def test_short_passages_stand_as_whole_words():
+    index = contamination.indexed(["a", "yes", "on time", "", None])
+    assert contamination.search(["Yes, a test", "eyes on  timer", "On\ntime"], index) == {(0, 0): 0, (0, 1): 0, (2, 2): 0}
+
+
+def test_a_phrase_that_many_passages_share_is_searched_in_bounded_time():
+    r = random.Random(8)
+    words = lambda n: " ".join("".join(r.choice("aeiouthnrs") for _ in range(5)) for _ in range(n))
+    opening = words(8)
+    passages = [f"{opening} {words(12)}" for _ in range(10_000)]
+    texts = [f"{words(20)} {opening} {words(20)}" for _ in range(20)] + [passages[5][:60] + "x" + passages[5][61:]]
+    started = time.perf_counter()
+    assert contamination.search(texts, contamination.indexed(passages)) == {(20, 5): 1}
+    assert time.perf_counter() - started < 60
 
 
 def test_page_keeps_blocks_in_order():
