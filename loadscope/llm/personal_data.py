@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterable
 from functools import lru_cache
 from math import log2
@@ -25,7 +26,7 @@ from loadscope.llm.columns import strings
 
 #: The kinds with a fixed format, in their order where they start together.
 BASE_KINDS = ("email", "ip", "card", "phone")
-EXAMPLES = 4000
+EXAMPLES = 12_000
 MOST_FALSE = 0.01
 #: Texts judged together.
 BATCH = 500
@@ -92,13 +93,15 @@ PROPOSALS = {
     "secret": re.compile(r"(?<![\w/+=-])[A-Za-z0-9_/+=-]{16,}+(?:\.[A-Za-z0-9_/+=-]{16,}+)*+(?![\w/+=-])"),
 }
 #: A text without any of these characters or words gets no proposal.
-NEEDED = re.compile(r"[0-9]|(?i:\bat\b|\(at\)|\[at\]|\{at\})")
+NEEDED = re.compile(r"[0-9]|(?i:\bat\b|\(at\)|\[at\]|\{at\})|[A-Za-z0-9_/+=-]{16}")
 #: Words before a span that speak for personal data, and such as speak against it.
 FOR = re.compile(r"(?i)\b(?:tel|phone|call|fax|mobile|cell|whatsapp|contact|reach|mail|email|write|ssn|social|passport"
                  r"|licen[cs]e|iban|account|token|secret|password|passwd|pwd|key|apikey|api_key|auth|bearer|credential)\b")
 AGAINST = re.compile(r"(?i)\b(?:version|release|page|pages|isbn|order|invoice|section|figure|table|chapter|commit|sha|hash"
                      r"|checksum|year|years|price|total|score|range|model|part|item|build|from|between|meet|look)\b")
 CONTEXT = 32
+#: Capitals after small letters: rare in names made of words, common in random text.
+CAPITALS = re.compile(r"[a-z][A-Z]")
 
 
 def features(kind: int, text: str, start: int, end: int) -> list[float]:
@@ -112,14 +115,14 @@ def features(kind: int, text: str, start: int, end: int) -> list[float]:
             -sum(n * log2(n) for n in (span.count(c) / len(span) for c in set(span))),
             sum(c in "abcdefABCDEF" for c in span), sum(span.count(c) for c in " -./()"),
             len(before) - good[-1] if good else 99, len(before) - bad[-1] if bad else 99,
-            near in ("=", ":"), near == "#", "(" in span, span[-1:].isdigit(), " at " in span.lower()]
+            near in ("=", ":"), near == "#", "(" in span, span[-1:].isdigit(), " at " in span.lower(),
+            len(CAPITALS.findall(span)) / len(span)]
 
 
 def proposed(text: str) -> list[Span]:
     if not NEEDED.search(text):
         return []
-    return [(kind, *m.span()) for kind, pattern in PROPOSALS.items() for m in pattern.finditer(text)
-            if kind != "secret" or any(c.isdigit() for c in m[0])]
+    return [(kind, *m.span()) for kind, pattern in PROPOSALS.items() for m in pattern.finditer(text)]
 
 
 def examples(n: int) -> Iterable[tuple[str, int, int, int, int]]:
@@ -131,6 +134,7 @@ def examples(n: int) -> Iterable[tuple[str, int, int, int, int]]:
     code = lambda k, of: "".join(r.choice(of) for _ in range(k))
     hexes, mixed = "0123456789abcdef", "ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz0123456789"
     secret = lambda: r.choice([code(r.choice([32, 40, 64]), hexes), code(r.randint(20, 48), mixed), code(r.randint(20, 48), mixed),
+                               code(r.randint(20, 48), mixed[:-10]),
                                code(int(2 ** r.uniform(6, 11)), mixed + "-_")])
     # Signed web tokens are secret wherever they stand.
     signed = lambda: ".".join(code(k, mixed + "-_") for k in (r.randint(20, 60), int(2 ** r.uniform(5, 11)), r.choice([43, 86, 342])))
@@ -144,16 +148,21 @@ def examples(n: int) -> Iterable[tuple[str, int, int, int, int]]:
         + r.choice(["", " "]).join(["", *(digits(4) for _ in range(r.randint(4, 5))), digits(2)]),
         "secret": lambda: r.choice([secret, secret, secret, signed])(),
     }
+    # Long words, names in code, paths and lines drawn with signs hold no digits either.
+    plain = lambda: r.choice([word(16, 30), word(16, 30).capitalize(), word(16, 30).upper(), r.choice("=-_/+") * r.randint(16, 90),
+                              r.choice(["", "get", "set", word()]) + "".join(word().capitalize() for _ in range(r.randint(3, 8))),
+                              r.choice("aeinstx") * r.randint(16, 90),
+                              r.choice("-/_").join([word().capitalize() for _ in range(r.randint(4, 9))])])
     harmless = {
         "spelled_email": lambda: word() + " at " + word() + "." + word(),
         "local_phone": lambda: r.choice([f"{r.randint(1900, 2030)}-{r.randint(1900, 2030)}", f"{digits(2)}.{digits(2)}.20{digits(2)}",
                                          f"20{digits(2)}-0{r.randint(1, 9)}-1{r.randint(0, 9)}", f"{digits(3)} {digits(3)}"]),
         "id_number": lambda: code(2, "ABCPX") + digits(6),
         "bank_account": lambda: code(2, "ABCX") + digits(2) + " " + digits(4) + " " + digits(4),
-        "secret": lambda: r.choice([code(r.choice([32, 40, 64]), hexes), digits(r.randint(16, 24)),
+        "secret": lambda: r.choice([code(r.choice([32, 40, 64]), hexes), digits(r.randint(16, 24)), digits(r.randint(16, 20)),
                                     "-".join([word(), word(), word(), digits(2)]), word(9, 9) + word(9, 9) + digits(1),
                                     r.choice("-/_").join([*(word() for _ in range(r.randint(9, 90))), digits(2)]),
-                                    ".".join([word(9, 9) + word(9, 9), word(9, 9) + "-" + word(9, 9) + digits(1)])]),
+                                    ".".join([word(9, 9) + word(9, 9), word(9, 9) + "-" + word(9, 9) + digits(1)]), plain()]),
     }
     cues = {"spelled_email": "mail|write|contact|reach me", "local_phone": "tel|phone|call|mobile|fax",
             "id_number": "ssn|social security|passport|licence", "bank_account": "iban|account",
@@ -172,6 +181,9 @@ def examples(n: int) -> Iterable[tuple[str, int, int, int, int]]:
             lead = r.choice([*others, word(), word(), word()]) + r.choice([" ", " ", ": ", " #", "\n"])
             alike = {"secret": secret, "id_number": personal["id_number"]}
             span = (harmless if r.random() < 0.8 or kind not in alike else alike)[kind]()
+            if kind == "secret" and r.random() < 0.3:
+                # Plain words are harmless wherever they stand.
+                lead, span = r.choice([lead, r.choice("call|key|token|password|secret|mail|account".split("|")) + r.choice([" ", ": ", "="])]), plain()
         yield filler + lead + span + " " + word(), number, len(filler + lead), len(filler + lead + span), label
 
 
@@ -208,10 +220,19 @@ def all_spans(texts: list[str], trees: Trees, limits: np.ndarray) -> list[list[S
         if chance > limits[number[span[0]]]:
             good.setdefault(i, []).append((-chance, span))
     for i, spans in good.items():
-        taken = sorted((a, b) for _, a, b in out[i])
+        # Taken stretches stay sorted and apart, so only the two beside a span can touch it.
+        starts, ends = [], []
+        for a, b in sorted((a, b) for _, a, b in out[i]):
+            if ends and a < ends[-1]:
+                ends[-1] = max(ends[-1], b)
+            else:
+                starts.append(a)
+                ends.append(b)
         for _, (kind, a, b) in sorted(spans):
-            if all(b <= x or a >= y for x, y in taken):
-                taken.append((a, b))
+            at = bisect_left(starts, b)
+            if not at or ends[at - 1] <= a:
+                starts.insert(at, a)
+                ends.insert(at, b)
                 out[i].append((kind, a, b))
         out[i].sort(key=in_order)
     return out

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -208,3 +209,21 @@ def test_scores_equal_one_walk_from_left_to_right(spark, monkeypatch, block_char
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, learn boolean").repartition(4)
     got = language_model.score_texts(docs, F.col("learn")).collect()
     assert sorted(want) == sorted((str(r.doc_id), *r[1:4], round(r.base_score, 6), round(r.score, 6)) for r in got)
+
+
+def test_secrets_without_digits_are_judged(spark):
+    """The keys are made up for this test; long words, names in code and drawn lines are none."""
+    texts = ["the api_key = qWjKzRtYpLmXvBnHgFdSaQeUc end", "Geschwindigkeitsbegrenzung und Donaudampfschifffahrt",
+             "=" * 40, "call getDocumentElementByName first", "see /usr/share/documents/archive/letters now"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    found = docs.orderBy("id").select(personal_data.personal_spans(spark, F.col("text")).alias("s")).collect()
+    assert [[s.kind for s in r.s] for r in found] == [["secret"], [], [], [], []]
+
+
+def test_many_spans_in_one_text_take_time_in_proportion(spark):
+    trees, limits = personal_data.train(spark)
+    text = "tel (555) 123-4567 or a@b.de " * 8_000
+    started = time.perf_counter()
+    spans, = personal_data.all_spans([text], trees, limits)
+    assert time.perf_counter() - started < 20
+    assert len(spans) == 16_000 and all(a[2] <= b[1] for a, b in zip(spans, spans[1:]))
