@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadscope.llm.columns import SPACES, fold, strings
+from loadscope.llm.columns import SPACES, fold, stored, strings
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
@@ -73,8 +73,9 @@ def host_rates(failures: DataFrame) -> DataFrame:
     rate over all hosts; its weight comes from how much the hosts' rates differ
     beyond what chance explains.  Only the prior's sums reach the driver.
     """
-    hosts = failures.where("host IS NOT NULL").groupBy("host").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("failed").cast("long")).alias("bad"))
+    # Stored, so that texts are not measured again, and Spark knows whether hosts are few enough to broadcast.
+    hosts = stored(failures.where("host IS NOT NULL").groupBy("host").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("failed").cast("long")).alias("bad")), "host_failures")
     s = hosts.agg(F.count(F.lit(1)).alias("hosts"), F.sum("n").alias("n"), F.sum("bad").alias("bad"),
                   F.sum(F.col("bad") * F.col("bad") / F.col("n")).alias("square")).first()
     mean, weight = 0.0, 1.0

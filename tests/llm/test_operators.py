@@ -227,3 +227,10 @@ def test_many_spans_in_one_text_take_time_in_proportion(spark):
     spans, = personal_data.all_spans([text], trees, limits)
     assert time.perf_counter() - started < 20
     assert len(spans) == 16_000 and all(a[2] <= b[1] for a, b in zip(spans, spans[1:]))
+
+
+def test_input_columns_named_like_helper_columns_stay(spark, docs):
+    named = docs.where("doc_id > 2").withColumns({"row_key": F.lit("mine"), "_row_key": F.lit("mine too")})
+    got = corpus_pipeline.near_duplicates(spark, named, "")
+    assert got.columns == named.columns
+    assert {(r.row_key, r._row_key) for r in got.collect()} == {("mine", "mine too")}
