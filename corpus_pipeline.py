@@ -25,9 +25,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies; different texts may share an id or have none."""
-    keyed = docs.withColumn("row_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("hash")))
-    first = near_copies(keyed, "row_key").where("doc_id = component_id").select(F.col("doc_id").alias("row_key")).distinct()
-    return keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).drop("row_key")
+    key = "row_key"
+    while key in docs.columns:
+        key = f"_{key}"
+    keyed = docs.withColumn(key, F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("hash")))
+    first = near_copies(keyed, key).where("doc_id = component_id").select(F.col("doc_id").alias(key)).distinct()
+    return keyed.join(first, key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
