@@ -344,6 +344,57 @@ def alert_incidents(telemetry: DataFrame, levels: DataFrame | None = None) -> Da
         F.col("first.total_streams").alias("streams"), F.coalesce(F.col("critical_seq") == aborted, F.lit(False)).alias("aborts"))
 
 
+def endurance_trend(telemetry: DataFrame) -> DataFrame:
+    """Per run and minute: load, temperature, GPU clock, memory and latency, and the clock lost since the best minute so far."""
+    samples = distinct_samples(telemetry)
+    start = samples.groupBy("run_id").agg(F.min("ts").alias("_start"))
+    minute = F.floor((F.unix_micros("ts") - F.unix_micros("_start")) / 60_000_000).cast("bigint")
+    minutes = samples.join(start, "run_id").groupBy("run_id", minute.alias("minute")).agg(
+        F.count(F.lit(1)).alias("samples"), F.avg("total_streams").alias("streams_mean"), F.avg("gpu_util_pct").alias("util_mean"),
+        F.avg("gpu_clock_mhz").alias("clock_mean"), F.max("temp_c").alias("temp_max"), F.max("vram_used_mb").alias("vram_max_mb"),
+        F.avg("host_mem_pct").alias("host_mem_mean"),
+        # The encoder reports 0 while it does not know its latency.
+        F.avg(F.nullif("encoder_avg_latency_ms", F.lit(0.0))).alias("latency_mean"))
+    best = F.max("clock_mean").over(Window.partitionBy("run_id").orderBy("minute"))
+    return minutes.withColumn("clock_loss_pct", F.lit(100.0) * (best - F.col("clock_mean")) / F.nullif(best, F.lit(0.0))).select(
+        "run_id", "minute", "samples", "streams_mean", "util_mean", "clock_mean", "clock_loss_pct", "temp_max", "vram_max_mb",
+        "host_mem_mean", "latency_mean")
+
+
+def runner_readings(rows: DataFrame) -> DataFrame:
+    """Rows of the runner's own GPU log under the names of telemetry."""
+    return rows.select("run_id", "ts", F.col("gpu_util_percent").alias("gpu_util_pct"), F.col("mem_used_mb").alias("vram_used_mb"),
+                       F.col("mem_total_mb").alias("vram_total_mb"), "mem_percent", "temp_c", "power_w")
+
+
+RUNNER_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+FAILED_TOTAL_MB = 1
+
+
+def merged_gpu_series(telemetry: DataFrame, runner_samples: DataFrame, gap_s: int = 5) -> DataFrame:
+    """Every GPU reading of the monitor, and those of the runner that have none of the monitor within ``gap_s`` seconds.
+
+    Time is cut into slots of that length.  The monitor's first and last reading
+    of a slot and of those beside it decide, so readings are never paired one by one.
+    """
+    columns = ["run_id", "source", "sample_seq", "ts", "gpu_util_pct", "vram_used_mb", "vram_total_mb", "temp_c", "power_w"]
+    monitor = distinct_samples(telemetry).where("vram_used_mb IS NOT NULL")
+    time = F.try_to_timestamp("sample_time", F.lit(RUNNER_TIME_FORMAT))
+    runner = runner_readings(runner_samples.distinct().withColumn("ts", time).where("ts IS NOT NULL")).where(
+        F.col("vram_total_mb") != FAILED_TOTAL_MB)
+    width = gap_s * 1_000_000
+    at = F.unix_micros("ts")
+    slot = F.floor(at / width).cast("bigint")
+    slots = monitor.groupBy("run_id", slot.alias("_own")).agg(F.min(at).alias("_first"), F.max(at).alias("_last"))
+    near = slots.select("run_id", "_first", "_last", "_own", F.explode(F.array(*[F.col("_own") + k for k in (-1, 0, 1)])).alias("_slot")).groupBy(
+        "run_id", "_slot").agg(F.max(F.when(F.col("_own") <= F.col("_slot"), F.col("_last"))).alias("_before"),
+                               F.min(F.when(F.col("_own") >= F.col("_slot"), F.col("_first"))).alias("_after"))
+    covered = (F.abs(at - F.col("_before")) < width) | (F.abs(at - F.col("_after")) < width)
+    alone = runner.withColumn("_slot", slot).join(near, ["run_id", "_slot"], "left").where(~F.coalesce(covered, F.lit(False)))
+    return monitor.withColumn("source", F.lit("monitor")).select(*columns).unionByName(
+        alone.withColumns({"source": F.lit("runner"), "sample_seq": F.lit(None).cast("bigint")}).select(*columns))
+
+
 EXPORT_LIST_COLUMNS = ("compute_apps", "processes", "cpu_cores_usage")
 
 

@@ -98,6 +98,15 @@ def alert_incidents(spark: SparkSession, base_dir: str, levels: str | None = Non
     return tel.alert_incidents(Tables(spark, base_dir).telemetry, spark.read.parquet(levels) if levels else None)
 
 
+def endurance_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tel.endurance_trend(Tables(spark, base_dir).telemetry)
+
+
+def merged_gpu_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return tel.merged_gpu_series(t.telemetry, t.runner_samples)
+
+
 def telemetry_export_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write one header CSV folder per run and return the exported rows read back."""
     target = work_dir(spark, "telemetry_export_csv")
@@ -358,6 +367,11 @@ def segment_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return st.segment_audit(Tables(spark, base_dir).output_files)
 
 
+def stream_delivery_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return st.stream_delivery_check(t.runs, t.output_files)
+
+
 def failed_stream_diagnosis(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return st.failed_stream_diagnosis(t.runs, t.hosts, t.output_files, t.input_videos, t.log_lines)
@@ -431,13 +445,7 @@ def runner_log_import(spark: SparkSession, csv_root: str, quarantine: str | None
     if quarantine:
         bad.write.mode("overwrite").parquet(quarantine)
     good = rows.where(F.col("ts").isNotNull())
-    return good.select(
-        "run_id", "ts",
-        F.col("gpu_util_percent").alias("gpu_util_pct"),
-        F.col("mem_used_mb").alias("vram_used_mb"),
-        F.col("mem_total_mb").alias("vram_total_mb"),
-        "mem_percent", "temp_c", "power_w",
-    )
+    return tel.runner_readings(good)
 
 
 # ------------------------------------------------------------------ timeline
