@@ -590,8 +590,11 @@ def live_monitor(spark: SparkSession, source_dir: str, max_files: int | None = N
     root = root or work_dir(spark, "live_monitor")
     samples = _stream(spark, source_dir, max_files)
     recorded = f"{root}/samples"
-    # A watch that ends before its first sample still has a table to report on.
-    spark.createDataFrame([], samples.schema).write.mode("ignore").parquet(recorded)
+    # A watch that ends before its first sample still has tables to report on.
+    none = spark.createDataFrame([], samples.schema)
+    none.write.mode("ignore").parquet(recorded)
+    live.live_status(none).write.mode("ignore").parquet(f"{root}/live_status/out")
+    live.progress_windows(none).write.mode("ignore").parquet(f"{root}/progress_windows/out/{live.BATCH_COLUMN}=-1")
     often, seldom = (None, None) if duration_s is None else (1.0, 10.0)
     watch = [live.start_append(samples, recorded, f"{root}/checkpoint", often)]
     try:
@@ -609,13 +612,13 @@ def live_monitor(spark: SparkSession, source_dir: str, max_files: int | None = N
 
 
 def _monitor_files(spark: SparkSession, samples: DataFrame, root: str) -> DataFrame:
-    """Write the recorded samples as CSV and JSON, and per run a summary that counts what was written."""
+    """Write the recorded samples as CSV and JSON, and per run a summary that counts what streams and files hold."""
     files.write_telemetry_csv(samples, f"{root}/csv")
     files.write_telemetry_json(samples, f"{root}/json")
     keys = {"run_id": "bigint", "sample_seq": "bigint"}
     counted = {
-        "status_rows": live.live_status(samples),
-        "windows": live.progress_windows(samples),
+        "status_rows": spark.read.parquet(f"{root}/live_status/out"),
+        "windows": live.read_progress(spark, f"{root}/progress_windows"),
         "csv_rows": files.read_telemetry_csv(spark, [f"{root}/csv"], keys),
         "json_rows": files.read_telemetry_json(spark, [f"{root}/json"], samples.select(*keys).schema),
     }
