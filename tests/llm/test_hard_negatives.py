@@ -39,6 +39,13 @@ def test_negatives_equal_a_plain_search(spark, monkeypatch):
     assert sorted(map(tuple, got)) == plain(rows, lambda i: i % 10 == 0)
 
 
+def test_anchors_never_pass_through_the_driver(spark, capsys):
+    rows = [(i, i % 2, [i, 1]) for i in range(40)]
+    hard_negatives(table(spark, rows), F.col("id") % 10 == 0).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_distant_subtrees_are_left_out():
     r = np.random.default_rng(2)
     rows = np.repeat(np.eye(8) * 200, 100, axis=0).astype(int) + r.integers(0, 3, (800, 8))
