@@ -61,6 +61,13 @@ def test_stream_jobs_equal_batch_after_restart(spark, tmp_path):
     assert status.count() == len(first) + len(second)
 
 
+def test_stored_files_do_not_grow_with_the_runs(spark, tmp_path):
+    landing, root = str(tmp_path / "landing"), tmp_path / "ingest"
+    _land(spark, landing, [_sample(r, s) for r in range(60) for s in range(3)], 2)
+    assert jobs.telemetry_stream_ingest(spark, landing, root=str(root)).count() == 180
+    assert len(list((root / "out").rglob("*.parquet"))) < 60
+
+
 def test_alerts_stream_equals_batch(spark, tmp_path):
     landing = str(tmp_path / "landing")
     rows = [_sample(1, s) for s in range(1, 40)]
