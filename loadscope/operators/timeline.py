@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadscope.functions.columns import DEFAULT_FPS, DEFAULT_SEGMENT_S
-from loadscope.functions.ordering import DEFAULT_BLOCK, blocked_position
+from loadscope.functions.ordering import DEFAULT_BLOCK, blocked_position, shuffled
 
 STREAM = ["run_id", "stream_id"]
 FRAME_COLUMNS = ["run_id", "stream_id", "frame_idx", "pts_us", "duration_us", "is_key", "size_bytes"]
 US = 1_000_000
+#: Frames that one task sorts at a time.
+TASK_FRAMES = 1_000_000
 
 
 def _unbounded_before(w):
@@ -25,7 +27,12 @@ def _unbounded_before(w):
 
 
 def fill_timestamps(frames: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
-    """Distinct frames with ``pts_us`` filled; streams without any known timestamp are dropped.
+    """Distinct frames with ``pts_us`` filled; streams without any known timestamp are dropped."""
+    return timed_frames(frames, block).drop("start_us")
+
+
+def timed_frames(frames: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """The frames of ``fill_timestamps``, with the earliest timestamp of their stream as ``start_us``.
 
     A missing timestamp is the nearest earlier known one plus the durations
     of the frames in between; frames before the first known one count back
@@ -35,8 +42,8 @@ def fill_timestamps(frames: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     """
     # One exchange on (stream, block) serves both the deduplication (a frame's
     # block follows from its index) and the windows inside each block.
-    d = (frames.withColumn("_blk", F.floor(F.col("frame_idx") / F.lit(block)).cast("bigint"))
-         .repartition(*STREAM, "_blk")
+    blocked = frames.withColumn("_blk", F.floor(F.col("frame_idx") / F.lit(block)).cast("bigint"))
+    d = (shuffled(blocked, frames.count(), TASK_FRAMES, *STREAM, "_blk")
          .dropDuplicates([*STREAM, "_blk", "frame_idx"]))
     w_in = Window.partitionBy(*STREAM, "_blk").orderBy("frame_idx")
     d = (
@@ -50,6 +57,9 @@ def fill_timestamps(frames: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
         F.sum("duration_us").alias("_s"),
         F.max_by("_bi", known_at).alias("_lastb"),
         F.min_by("_bi", known_at).alias("_firstb"),
+        # Earliest timestamps from the block's first known one on, and before it.
+        F.min(F.col("_lbi") + F.col("_ci")).alias("_from_known"),
+        F.min(F.when(F.col("_lbi").isNull(), F.col("_ci"))).alias("_before_known"),
     )
     w_b = Window.partitionBy(*STREAM).orderBy("_blk")
     blocks = (
@@ -58,21 +68,21 @@ def fill_timestamps(frames: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
                     .over(_unbounded_before(w_b)))
         .withColumn("_firstg", F.first(F.col("_firstb") - F.col("_off"), ignorenulls=True)
                     .over(w_b.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-        .select(*STREAM, "_blk", "_off", "_prior", "_firstg")
+        .withColumn("start_us", F.min(F.least(
+            "_from_known", F.coalesce("_prior", "_firstg") + F.col("_off") + F.col("_before_known"))).over(Window.partitionBy(*STREAM)))
+        .select(*STREAM, "_blk", "_off", "_prior", "_firstg", "start_us")
     )
     j = d.join(blocks, [*STREAM, "_blk"]).where(F.col("_firstg").isNotNull())
     base = F.coalesce(F.col("_lbi") - F.col("_off"), F.col("_prior"), F.col("_firstg"))
     filled = F.coalesce(F.col("pts_us"), base + F.col("_off") + F.col("_ci"))
     return j.select(*STREAM, "frame_idx", filled.cast("bigint").alias("pts_us"), "duration_us", "is_key",
-                    "size_bytes")
+                    "size_bytes", F.col("start_us").cast("bigint"))
 
 
 def normalize_timeline(frames: DataFrame, runs: DataFrame) -> DataFrame:
     """Fill missing timestamps, shift each stream to start at 0 and trim to the run's test duration."""
-    filled = fill_timestamps(frames)
-    start = filled.groupBy(*STREAM).agg(F.min("pts_us").alias("_t0"))
     dur = runs.select("run_id", F.col("duration_s").alias("_dur"))
-    shifted = filled.join(start, STREAM).withColumn("pts_us", (F.col("pts_us") - F.col("_t0")).cast("bigint"))
+    shifted = timed_frames(frames).withColumn("pts_us", (F.col("pts_us") - F.col("start_us")).cast("bigint"))
     keep = (F.col("_dur").isNull() | (F.col("_dur") <= 0)) | (F.col("pts_us") < F.col("_dur") * F.lit(US))
     return shifted.join(dur, "run_id", "left").where(keep).select(*FRAME_COLUMNS)
 
@@ -84,14 +94,17 @@ def resample_frames(normalized: DataFrame, runs: DataFrame, block: int = DEFAULT
     """
     fps = runs.select("run_id", F.coalesce("fps", F.lit(DEFAULT_FPS)).cast("bigint").alias("_fps"))
     slot = F.expr(f"(2 * pts_us * _fps + {US}) div {2 * US}")
-    occupied = (
+    slots = (
         normalized.join(fps, "run_id", "left")
         .withColumn("_fps", F.coalesce("_fps", F.lit(DEFAULT_FPS)))
         .select(*STREAM, slot.alias("slot"), "pts_us", "frame_idx")
-        .groupBy(*STREAM, "slot")
-        .agg(F.max(F.struct("pts_us", "frame_idx")).frame_idx.alias("frame_idx"))
         .withColumn("_blk", F.floor(F.col("slot") / F.lit(block)).cast("bigint"))
     )
+    occupied = (
+        shuffled(slots, normalized.count(), TASK_FRAMES, *STREAM, "_blk")
+        .groupBy(*STREAM, "_blk", "slot")
+        .agg(F.max(F.struct("pts_us", "frame_idx")).frame_idx.alias("frame_idx"))
+    )
     w_in = Window.partitionBy(*STREAM, "_blk").orderBy("slot")
     with_next = occupied.withColumn("_next_in", F.lead("slot").over(w_in))
     firsts = occupied.groupBy(*STREAM, "_blk").agg(F.min("slot").alias("_first"))
@@ -121,6 +134,7 @@ def segment_frames(normalized: DataFrame, runs: DataFrame) -> DataFrame:
     f = normalized.join(seg_len, "run_id", "left").withColumn(
         "_L", F.coalesce("_L", F.lit(DEFAULT_SEGMENT_S * US)))
     f = f.withColumn("_b", F.floor(F.col("pts_us") / F.col("_L")).cast("bigint"))
+    f = shuffled(f.drop("frame_idx"), normalized.count(), TASK_FRAMES, *STREAM, "_b")
     ends = f.groupBy(*STREAM).agg(
         F.max(F.struct("pts_us", (F.col("pts_us") + F.col("duration_us")).alias("end")))["end"].alias("_end"),
         F.max("_b").alias("_bmax"),

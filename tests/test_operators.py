@@ -371,3 +371,13 @@ def test_a_wrong_late_timestamp_fills_ten_million_slots(spark):
     slots = timeline.resample_frames(frames, runs)
     got = slots.groupBy("frame_idx").agg(F.count("slot"), F.min("slot"), F.max("slot"), F.count_if("repeated")).collect()
     assert sorted(map(tuple, got)) == [(0, 1, 0, 0, 0), (1, 9_999_999, 1, 9_999_999, 9_999_998), (2, 1, 10_000_000, 10_000_000, 0)]
+
+
+def test_more_frames_go_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "TASK_FRAMES", 10)
+    frames = spark.createDataFrame([(1, s, i, None if i < 2 else 40 * i + s, 40, i == 0, 9) for s in range(20) for i in range(10)],
+                                   "run_id bigint, stream_id bigint, frame_idx bigint, pts_us bigint, duration_us bigint, is_key boolean, size_bytes bigint")
+    runs = spark.createDataFrame([(1, 60)], "run_id bigint, duration_s bigint")
+    got = timeline.normalize_timeline(frames, runs)
+    assert got.rdd.getNumPartitions() == 20
+    assert sorted((r.stream_id, r.frame_idx, r.pts_us) for r in got.collect()) == [(s, i, 40 * i) for s in range(20) for i in range(10)]
