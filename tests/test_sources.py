@@ -165,5 +165,5 @@ def test_reports_are_named_files_with_null_sections(spark, tmp_path):
 def test_json_export_is_compressed_and_holds_each_sample_once(spark, tmp_path):
     samples = spark.createDataFrame([(r, s, None) for r in (1, 2) for s in (0, 150_000)] * 2, "run_id bigint, sample_seq bigint, temp_c bigint")
     files.write_telemetry_json(samples, str(tmp_path))
-    assert len(list(tmp_path.rglob("*.json.gz"))) == 4
+    assert {f.parent.name for f in tmp_path.rglob("part-*") if f.name.endswith(".json.gz")} == {"run=1", "run=2"}
     assert sorted(map(tuple, files.read_telemetry_json(spark, [str(tmp_path)], samples.schema).collect())) == sorted({tuple(r) for r in samples.collect()})
