@@ -18,8 +18,8 @@ from loadscope.functions.ordering import DEFAULT_BLOCK, blocked_position, shuffl
 STREAM = ["run_id", "stream_id"]
 FRAME_COLUMNS = ["run_id", "stream_id", "frame_idx", "pts_us", "duration_us", "is_key", "size_bytes"]
 US = 1_000_000
-#: Frames that one task sorts at a time.
-TASK_FRAMES = 1_000_000
+#: Frames that one task sorts at a time; a million of them take some 700 MB.
+TASK_FRAMES = 250_000
 
 
 def _unbounded_before(w):

@@ -382,3 +382,8 @@ def test_more_frames_go_to_more_tasks(spark, monkeypatch):
     assert shuffled(frames, 200, timeline.TASK_FRAMES, "stream_id").rdd.getNumPartitions() == 20
     got = timeline.normalize_timeline(frames, runs)
     assert sorted((r.stream_id, r.frame_idx, r.pts_us) for r in got.collect()) == [(s, i, 40 * i) for s in range(20) for i in range(10)]
+
+
+def test_a_task_sorts_a_quarter_million_frames(spark):
+    frames = spark.createDataFrame([(1, 2)], "run_id bigint, stream_id bigint")
+    assert shuffled(frames, 5_000_000, timeline.TASK_FRAMES, "stream_id").rdd.getNumPartitions() == 20
