@@ -174,3 +174,14 @@ def test_any_number_of_encoder_slots(spark):
                                "pid bigint, name string, cmdline array<string>, cpu_pct double, rss_bytes bigint, created_at timestamp")
     assert sorted(map(tuple, probes.encoder_load(df, slots=4).collect())) == [(1, 1, 1, 2, 3, 0, 6, 3), (1, 2, 0, 0, 0, 0, 0, 0)]
     assert sorted(map(tuple, probes.encoder_load(df).collect())) == [(1, 1, 1, 2, 6, 3), (1, 2, 0, 0, 0, 0)]
+
+
+def test_streams_take_only_the_columns_they_use(spark, tmp_path, monkeypatch):
+    taken = []
+    monkeypatch.setattr(live, "start_first_deliveries", lambda samples, *rest: taken.append(set(samples.columns)))
+    samples = spark.createDataFrame([_sample(1, 1)], SCHEMA)
+    for start in (live.start_summary, live.start_progress, live.start_alerts):
+        start(samples, str(tmp_path))
+    assert len(taken) == 3 and all({"run_id", "sample_seq"} <= columns for columns in taken)
+    assert taken[1] == {"run_id", "sample_seq", "ts", "enc1_load", "enc2_load"}
+    assert not any("process_count" in columns for columns in taken)
