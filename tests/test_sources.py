@@ -42,6 +42,23 @@ def test_csv_headers_are_read_whole_and_lines_parsed_in_one_scan(spark, tmp_path
     assert got == {1: (None, 77.0, 0), 2: ('K90, "rev" 2', None, 0)}
 
 
+def test_folders_are_listed_in_few_tasks(spark, tmp_path):
+    for run in range(60):
+        (tmp_path / f"run={run}").mkdir()
+        (tmp_path / f"run={run}" / "a.csv").write_text(f"run_id,sample_seq\n{run},1\n")
+    context = spark.sparkContext
+    context.setJobGroup("listing", "reads a folder per run")
+    try:
+        got = files.read_telemetry_csv(spark, [str(tmp_path)]).select("run_id").collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    tasks = [tracker.getStageInfo(stage).numTasks for job in tracker.getJobIdsForGroup("listing")
+             for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)]
+    assert sorted(r.run_id for r in got) == list(range(60))
+    assert tasks and max(tasks) <= 4 * context.defaultParallelism
+
+
 def test_csv_without_key_columns_raises_an_error(spark, tmp_path):
     (tmp_path / "a.csv").write_text("gpu_util_pct,temp_c\n40,70\n")
     with pytest.raises(ValueError, match="a.csv has no run_id"):
