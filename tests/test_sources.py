@@ -184,3 +184,13 @@ def test_json_export_is_compressed_and_holds_each_sample_once(spark, tmp_path):
     files.write_telemetry_json(samples, str(tmp_path))
     assert {f.parent.name for f in tmp_path.rglob("part-*") if f.name.endswith(".json.gz")} == {"run=1", "run=2"}
     assert sorted(map(tuple, files.read_telemetry_json(spark, [str(tmp_path)], samples.schema).collect())) == sorted({tuple(r) for r in samples.collect()})
+
+
+def test_json_reader_is_short_enough_to_be_compiled(spark, tmp_path):
+    """Java leaves methods of more than 8,000 bytes uncompiled, which makes them several times slower."""
+    (tmp_path / "flat.json").write_text('{"run_id": 1, "sample_seq": 2, "temp_c": null, "power_w": "7.5", "cpu_pct": "x"}\n')
+    samples = files.read_flat_json(spark, [str(tmp_path)])
+    stages = samples._jdf.queryExecution().debug().codegenToSeq()
+    assert all(stages.apply(i)._3().maxMethodCodeSize() < 8000 for i in range(stages.size()))
+    row = samples.first()
+    assert (row.run_id, row.sample_seq, row.temp_c, row.power_w, row.cpu_pct, row.segments) == (1, 2, None, 7.5, None, 0)
