@@ -194,3 +194,12 @@ def test_json_reader_is_short_enough_to_be_compiled(spark, tmp_path):
     assert all(stages.apply(i)._3().maxMethodCodeSize() < 8000 for i in range(stages.size()))
     row = samples.first()
     assert (row.run_id, row.sample_seq, row.temp_c, row.power_w, row.cpu_pct, row.segments) == (1, 2, None, 7.5, None, 0)
+
+
+def test_counting_exported_lines_parses_each_once(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("run_id,sample_seq,temp_c\n1,1,70\n1,2,71\n2,1,72\n")
+    runs = spark.createDataFrame([(1,), (3,)], "run_id bigint")
+    rows = files.read_telemetry_csv(spark, [str(tmp_path)], {"run_id": "bigint", "sample_seq": "bigint"})
+    got = jobs.with_counts(runs, {"csv_rows": rows})
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("from_csv(") == 1
+    assert sorted(map(tuple, got.collect())) == [(1, 2), (3, None)]
